@@ -12,12 +12,9 @@ from minery.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
+    ckpt = tempfile.mkdtemp(prefix="minery-test-ckpt-")
     session = build_session("local[4]", "minery-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "6g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = tempfile.mkdtemp(prefix="minery-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", ckpt)
-        session.sparkContext.setCheckpointDir(ckpt)
+                            extra={"spark.driver.memory": "6g", "spark.checkpoint.dir": ckpt})
     yield session
     session.stop()
 
