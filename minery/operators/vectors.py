@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROUND = 9
@@ -62,74 +62,40 @@ def _top_k_rows(keys: np.ndarray, ids: np.ndarray, k: int) -> list[np.ndarray]:
     return out
 
 
-def block_neighbors(points: DataFrame, id_col: str, vec_col: str, k: int, metric: str = "euclidean",
-                    block_rows: int = 2048, project_dim: int | None = None, candidates: int | None = None,
-                    seed: int = 42) -> DataFrame:
-    """Each point's ``k`` nearest other points, exactly or by projected candidates.
+def _pair_blocks(keyed: DataFrame, blocks: int) -> DataFrame:
+    """Rows tagged ``_side`` 0 (left) or 1 (right) under every block pair they
+    belong to: block ``b`` is the left side of pairs ``(b, *)`` and the right
+    side of pairs ``(*, b)``. Each row is copied ``2 x blocks`` times."""
+    every = F.sequence(F.lit(0), F.lit(blocks - 1))
+    left = keyed.select(F.col("_b").alias("_lb"), F.explode(every).alias("_rb"),
+                        F.lit(0).alias("_side"), "_id", "_vec")
+    right = keyed.select(F.explode(every).alias("_lb"), F.col("_b").alias("_rb"),
+                         F.lit(1).alias("_side"), "_id", "_vec")
+    return left.unionByName(right)
 
-    Points are hashed into ``B = ceil(n / block_rows)`` blocks and every pair of
-    blocks meets in one co-grouped task, which keeps each task at two blocks
-    whatever the data. A task ranks its right block for each left row and keeps
-    the local best ``k``; a final top-``k`` per point merges the blocks.
 
-    ``metric`` is ``euclidean`` (distance ascending) or ``correlation``
-    (Pearson correlation descending). Keys are rounded to 9 places and ties go
-    to the lower id. With ``project_dim`` the search first ranks by distance
-    between random Gaussian projections, keeps ``candidates`` per row and then
-    scores those exactly, trading recall for speed; reported scores are always
-    exact. Returns ``id, rank, neighbor_id, score``.
-    """
-    spark = points.sparkSession
-    n = points.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    keyed = points.select(F.col(id_col).alias("_id"), F.col(vec_col).alias("_vec"),
-                          F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).cast("int").alias("_b"))
-    every = F.sequence(F.lit(0), F.lit(blocks - 1))
-    left = keyed.select(F.col("_b").alias("_lb"), F.explode(every).alias("_rb"), "_id", "_vec")
-    right = keyed.select(F.explode(every).alias("_lb"), F.col("_b").alias("_rb"), "_id", "_vec")
-    projection = None
-    if project_dim:
-        dim = len(points.select(vec_col).first()[0])
-        rng = np.random.default_rng(seed)
-        projection = spark.sparkContext.broadcast(rng.standard_normal((dim, project_dim)) / math.sqrt(project_dim))
-    keep = candidates or k
+def _local_top(metric: str, k: int):
+    """A pandas function ranking, for each left row of one block pair, the right
+    rows, keeping the local best ``k`` (self excluded)."""
 
     def score(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         if metric == "correlation":
             return centred_unit(a) @ centred_unit(b).T
         return np.sqrt(squared_distances(a, b))
 
-    def to_key(s: np.ndarray) -> np.ndarray:
-        r = np.round(s, ROUND)
-        return -r if metric == "correlation" else r
-
-    def pair(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"id": pd.Series([], dtype="int64"), "neighbor_id": pd.Series([], dtype="int64"),
-                              "score": pd.Series([], dtype="float64")})
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        lpdf, rpdf = pdf[pdf["_side"] == 0], pdf[pdf["_side"] == 1]
         if len(lpdf) == 0 or len(rpdf) == 0:
-            return empty
+            return pd.DataFrame({"id": pd.Series([], dtype="int64"),
+                                 "neighbor_id": pd.Series([], dtype="int64"),
+                                 "score": pd.Series([], dtype="float64")})
         a, b = stack(lpdf["_vec"]), stack(rpdf["_vec"])
         lid, rid = lpdf["_id"].to_numpy(), rpdf["_id"].to_numpy()
-        self_mask = lid[:, None] == rid[None, :]
-        if projection is not None:
-            p = projection.value
-            pk = np.sqrt(squared_distances(a @ p, b @ p))
-            pk[self_mask] = np.inf
-            picks = _top_k_rows(pk, rid, keep)
-            rows_i, rows_j = [], []
-            for i, cols in enumerate(picks):
-                cols = cols[np.isfinite(pk[i, cols])]
-                rows_i.extend([i] * len(cols))
-                rows_j.extend(cols.tolist())
-            if not rows_i:
-                return empty
-            ii, jj = np.array(rows_i), np.array(rows_j)
-            exact = np.array([score(a[i:i + 1], b[j:j + 1])[0, 0] for i, j in zip(ii, jj)]) \
-                if metric == "correlation" else np.sqrt(((a[ii] - b[jj]) ** 2).sum(1))
-            return pd.DataFrame({"id": lid[ii], "neighbor_id": rid[jj], "score": exact})
         s = score(a, b)
-        keys = to_key(s)
-        keys[self_mask] = np.inf
+        keys = np.round(s, ROUND)
+        if metric == "correlation":
+            keys = -keys
+        keys[lid[:, None] == rid[None, :]] = np.inf
         picks = _top_k_rows(keys, rid, k)
         ids, nbrs, vals = [], [], []
         for i, cols in enumerate(picks):
@@ -137,13 +103,85 @@ def block_neighbors(points: DataFrame, id_col: str, vec_col: str, k: int, metric
             ids.extend([lid[i]] * len(cols))
             nbrs.extend(rid[cols].tolist())
             vals.extend(s[i, cols].tolist())
-        return pd.DataFrame({"id": np.array(ids, dtype="int64"), "neighbor_id": np.array(nbrs, dtype="int64"),
+        return pd.DataFrame({"id": np.array(ids, dtype="int64"),
+                             "neighbor_id": np.array(nbrs, dtype="int64"),
                              "score": np.array(vals, dtype="float64")})
 
-    local = (left.groupBy("_lb", "_rb").cogroup(right.groupBy("_lb", "_rb"))
-             .applyInPandas(pair, "id long, neighbor_id long, score double"))
+    return fn
+
+
+def _rank(scored: DataFrame, k: int, metric: str) -> DataFrame:
     key = F.round("score", ROUND)
     order = key.desc() if metric == "correlation" else key.asc()
-    w = __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("id").orderBy(order, F.col("neighbor_id"))
-    return (local.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    w = Window.partitionBy("id").orderBy(order, F.col("neighbor_id"))
+    return (scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select("id", "rank", "neighbor_id", "score"))
+
+
+def block_neighbors(points: DataFrame, id_col: str, vec_col: str, k: int, metric: str = "euclidean",
+                    block_rows: int = 2048) -> DataFrame:
+    """Each point's ``k`` nearest other points, exactly.
+
+    Points are hashed into ``B = ceil(n / block_rows)`` blocks and each pair of
+    blocks meets in one grouped task, so a task holds at most two blocks
+    whatever the data or its skew (the block comes from a hash of the id, not
+    from a data value). A task ranks its right block for each left row and
+    keeps the local best ``k``; a top-``k`` per point then merges the ``B``
+    local lists, so at most ``B x k`` candidate rows per point are shuffled.
+
+    ``metric`` is ``euclidean`` (distance ascending) or ``correlation``
+    (Pearson correlation descending, 0 for a constant vector). Keys are rounded
+    to 9 places and ties go to the lower id. Returns ``id, rank, neighbor_id, score``.
+    Exact search is quadratic in the number of points; see ``projected_neighbors``.
+    """
+    n = points.count()
+    blocks = max(1, math.ceil(n / block_rows))
+    keyed = points.select(F.col(id_col).alias("_id"), F.col(vec_col).alias("_vec"),
+                          F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).cast("int").alias("_b"))
+    local = (_pair_blocks(keyed, blocks).groupBy("_lb", "_rb")
+             .applyInPandas(_local_top(metric, k), "id long, neighbor_id long, score double"))
+    return _rank(local, k, metric)
+
+
+def random_projection(points: DataFrame, id_col: str, vec_col: str, dim: int, out_dim: int,
+                      seed: int = 42) -> DataFrame:
+    """``id_col, proj``: each vector times a seeded ``dim x out_dim`` Gaussian matrix
+    scaled by ``1 / sqrt(out_dim)``, which keeps Euclidean distances in expectation
+    (Johnson-Lindenstrauss). The matrix is broadcast (``dim x out_dim`` doubles)."""
+    rng = np.random.default_rng(seed)
+    matrix = rng.standard_normal((dim, out_dim)) / math.sqrt(out_dim)
+    bc = points.sparkSession.sparkContext.broadcast(matrix)
+
+    def fn(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            proj = stack(pdf["_vec"]) @ bc.value
+            yield pd.DataFrame({"_id": pdf["_id"].to_numpy(), "_vec": list(proj)})
+
+    return (points.select(F.col(id_col).alias("_id"), F.col(vec_col).alias("_vec"))
+            .mapInPandas(fn, "_id long, _vec array<double>")
+            .withColumnRenamed("_id", id_col).withColumnRenamed("_vec", "proj"))
+
+
+def projected_neighbors(points: DataFrame, id_col: str, vec_col: str, k: int, project_dim: int = 48,
+                        candidates: int = 24, seed: int = 42, block_rows: int = 2048) -> DataFrame:
+    """Approximate ``k`` nearest Euclidean neighbours with exact reported distances.
+
+    Vectors are first projected to ``project_dim`` dimensions; the block search
+    of ``block_neighbors`` runs on the projections and keeps ``candidates``
+    per point, so the all-pairs stage shuffles and multiplies short vectors
+    only. The candidate pairs then fetch both full vectors by two equi-joins
+    and are scored exactly in SQL; a neighbour missed by the projection is the
+    only error. Returns ``id, rank, neighbor_id, score``.
+    """
+    dim = len(points.select(vec_col).first()[0])
+    proj = random_projection(points, id_col, vec_col, dim, project_dim, seed)
+    cands = block_neighbors(proj, id_col, "proj", candidates, "euclidean", block_rows)
+    full = points.select(F.col(id_col).alias("_id"), F.col(vec_col).alias("_vec"))
+    pairs = (cands.select("id", "neighbor_id")
+             .join(full.select(F.col("_id").alias("id"), F.col("_vec").alias("_a")), "id")
+             .join(full.select(F.col("_id").alias("neighbor_id"), F.col("_vec").alias("_c")), "neighbor_id"))
+    sq = F.aggregate(F.zip_with("_a", "_c", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
+    scored = pairs.select("id", "neighbor_id", F.sqrt(sq).alias("score"))
+    return _rank(scored, k, "euclidean")

@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WIDTH = 784
 
 
+def _width() -> Column:
+    return F.coalesce(F.size("pixels"), F.lit(0)).cast("int")
+
+
+def _is_valid(width: int) -> Column:
+    ok_values = F.forall("pixels", lambda x: x.isNotNull() & (x >= 0) & (x <= 255))
+    valid = F.col("pixels").isNotNull() & (_width() == width) & ok_values
+    return F.coalesce(valid, F.lit(False))
+
+
 def check_images(images: DataFrame, width: int = WIDTH) -> DataFrame:
     """``image_id, width, is_valid``: valid rows have ``width`` values, all in 0..255, none null."""
-    ok_values = F.forall("pixels", lambda x: x.isNotNull() & (x >= 0) & (x <= 255))
-    size = F.coalesce(F.size("pixels"), F.lit(0))
-    valid = F.col("pixels").isNotNull() & (size == width) & ok_values
-    return images.select("image_id", size.cast("int").alias("width"),
-                         F.coalesce(valid, F.lit(False)).alias("is_valid"))
+    return images.select("image_id", _width().alias("width"), _is_valid(width).alias("is_valid"))
 
 
 def split_images(images: DataFrame, width: int = WIDTH) -> tuple[DataFrame, DataFrame]:
-    """``(valid, quarantined)`` image rows; invalid rows are set aside, never repaired."""
-    checked = images.join(check_images(images, width), "image_id")
-    return (checked.where("is_valid").select("image_id", "pixels"),
-            checked.where(~F.col("is_valid")).select("image_id", "pixels", "width"))
+    """``(valid, quarantined)`` image rows; invalid rows are set aside, never repaired.
+
+    Both sides are plain filters of one scan, so no join or shuffle is involved.
+    """
+    return (images.where(_is_valid(width)).select("image_id", "pixels"),
+            images.where(~_is_valid(width)).select("image_id", "pixels", _width().alias("width")))
 
 
 def rescale(valid: DataFrame, scale: float = 255.0) -> DataFrame:
@@ -31,6 +39,9 @@ def rescale(valid: DataFrame, scale: float = 255.0) -> DataFrame:
 
 def l2_normalize(vectors: DataFrame) -> DataFrame:
     """``image_id, vec`` scaled to unit Euclidean length; an all-zero vector stays zero."""
-    norm = F.sqrt(F.aggregate("vec", F.lit(0.0), lambda acc, x: acc + x * x))
-    scaled = F.when(norm == 0, F.col("vec")).otherwise(F.transform("vec", lambda x: x / norm))
-    return vectors.select("image_id", scaled.alias("vec"))
+    # The norm is its own column so that it is computed once per row, not once per element.
+    with_norm = vectors.select("image_id", "vec", F.sqrt(F.aggregate(
+        "vec", F.lit(0.0), lambda acc, x: acc + x * x)).alias("_norm"))
+    scaled = F.when(F.col("_norm") == 0, F.col("vec")).otherwise(
+        F.transform("vec", lambda x: x / F.col("_norm")))
+    return with_norm.select("image_id", scaled.alias("vec"))
