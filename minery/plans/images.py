@@ -29,7 +29,7 @@ NEIGHBORS = 5
 
 # DuckDB statements of the same results, over views named after the tables.
 VALID_IMAGE_SQL = """coalesce(len(pixels) = 784 AND list_bool_and(
-    list_transform(pixels, x -> x IS NOT NULL AND x BETWEEN 0 AND 255)), false)"""
+    list_transform(pixels, lambda x: x IS NOT NULL AND x BETWEEN 0 AND 255)), false)"""
 
 READ_IMAGE_VECTORS_SQL = f"""
 SELECT image_id, CAST(coalesce(len(pixels), 0) AS INTEGER) AS width, {VALID_IMAGE_SQL} AS is_valid
@@ -37,14 +37,14 @@ FROM digit_images
 """
 
 RESCALE_PIXELS_SQL = f"""
-SELECT image_id, list_transform(pixels, x -> CAST(x AS DOUBLE) / 255.0) AS vec
+SELECT image_id, list_transform(pixels, lambda x: CAST(x AS DOUBLE) / 255.0) AS vec
 FROM digit_images WHERE {VALID_IMAGE_SQL}
 """
 
 L2_NORMALIZE_IMAGES_SQL = f"""
 WITH v AS ({RESCALE_PIXELS_SQL}),
-n AS (SELECT image_id, vec, sqrt(list_sum(list_transform(vec, x -> x * x))) AS norm FROM v)
-SELECT image_id, CASE WHEN norm = 0 THEN vec ELSE list_transform(vec, x -> x / norm) END AS vec FROM n
+n AS (SELECT image_id, vec, sqrt(list_sum(list_transform(vec, lambda x: x * x))) AS norm FROM v)
+SELECT image_id, CASE WHEN norm = 0 THEN vec ELSE list_transform(vec, lambda x: x / norm) END AS vec FROM n
 """
 
 
