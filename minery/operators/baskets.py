@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from minery.session import cut_lineage
+
 
 def distinct_baskets(lines: DataFrame, basket_col: str = "order_id", item_col: str = "product_id",
                      basket: str = "basket", item: str = "item") -> DataFrame:
@@ -161,10 +163,9 @@ def frequent_itemsets(baskets: DataFrame, n_baskets: int, min_support: float,
                 combos = combos.join(_apriori_candidates(previous, size),
                                      [f"i{j}" for j in range(1, size + 1)], "left_semi")
             cols = [f"i{j}" for j in range(1, size + 1)]
-            counted = (combos.groupBy(*cols).agg(F.count(F.lit(1)).alias("orders"))
-                       .withColumn("support", F.col("orders") / F.lit(n))
-                       .where(F.col("support") >= F.lit(min_support))
-                       .persist(StorageLevel.MEMORY_AND_DISK))
+            counted = cut_lineage(combos.groupBy(*cols).agg(F.count(F.lit(1)).alias("orders"))
+                                  .withColumn("support", F.col("orders") / F.lit(n))
+                                  .where(F.col("support") >= F.lit(min_support)))
             if size >= min_size:
                 results.append(counted.select(F.array(*cols).alias("items"), F.lit(size).alias("size"),
                                               "orders", "support"))
@@ -288,8 +289,12 @@ def association_rules(baskets: DataFrame, n_baskets: int, min_support: float = 0
     ``min_length`` limits which itemsets become rules; supports are still
     counted over all baskets, so confidences are not inflated.
     """
-    sets = frequent_itemsets(baskets, n_baskets, min_support, max_length=max_length)
-    rules = filter_rules(rule_metrics(sets, min_length), min_confidence, min_lift)
+    # Frequent itemsets and rules are bounded by the support threshold, and both
+    # are read several times below (rule sides, support lookups, naming), so
+    # they are written once to the checkpoint folder rather than re-derived
+    # from the order lines each time.
+    sets = cut_lineage(frequent_itemsets(baskets, n_baskets, min_support, max_length=max_length))
+    rules = cut_lineage(filter_rules(rule_metrics(sets, min_length), min_confidence, min_lift))
     if names is not None:
         rules = name_sides(rules, names, id_col, name_col)
     return rules

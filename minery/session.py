@@ -63,3 +63,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     return os.path.join(root.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used for small, bounded intermediates that later steps read several times
+    (frequent itemsets, rules, boosting state): the copy survives executor
+    loss and keeps later plans short.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
