@@ -126,15 +126,17 @@ def fit_scaler(train: DataFrame, features: str, width: int) -> ScalerModel:
 
 
 def smote(rows: DataFrame, id_col: str = "applicant_id", features: str = "features",
-          label: str = "label", k: int = 5, seed: int = 42, tag: str = "smote") -> DataFrame:
+          label: str = "label", k: int = 5, seed: int = 42, tag: str = "smote",
+          first_id: int | None = None) -> DataFrame:
     """All rows (``synthetic = false``) plus synthetic minority rows until the two
     labels have equal counts.
 
     Synthetic row j draws a minority row ``x`` uniformly, one of ``x``'s ``k``
     nearest minority rows ``y`` (Euclidean, self excluded) uniformly, and
     ``u`` in [0, 1), and is ``x + u * (y - x)``. Draws hash ``(seed, tag, j)``
-    so they do not depend on partitioning. Synthetic ids start above the
-    largest input id. Returns ``id, features, label, synthetic``.
+    so they do not depend on partitioning. Synthetic ids start at ``first_id``
+    (default: above the largest input id); pass it when other rows, such as a
+    held-out fold, must not collide either. Returns ``id, features, label, synthetic``.
     """
     spark = rows.sparkSession
     base = rows.select(F.col(id_col).alias("_id"), F.col(features).alias("_x"), F.col(label).cast("int").alias("_y"))
@@ -145,7 +147,7 @@ def smote(rows: DataFrame, id_col: str = "applicant_id", features: str = "featur
         return originals
     minority = min(counts, key=lambda c: (counts[c], c))
     n_min, need = counts[minority], max(counts.values()) - counts[minority]
-    top_id = base.agg(F.max("_id")).first()[0]
+    top_id = base.agg(F.max("_id")).first()[0] if first_id is None else first_id - 1
     minor = base.where(F.col("_y") == minority)
     numbered = with_position(minor.select("_id", "_x"), ["_id"], name="_pos")
     kk = min(k, n_min - 1)

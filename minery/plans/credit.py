@@ -18,6 +18,7 @@ from pyspark.storagelevel import StorageLevel
 
 from minery.operators import classify as cl
 from minery.operators import features as ft
+from minery.session import cut_lineage
 from minery.sources.tables import read_table
 from minery.sources.writers import write_predictions, write_table
 
@@ -117,6 +118,11 @@ def standardize(encoded: DataFrame, fit_on: DataFrame) -> DataFrame:
     return encoded.withColumn("features", scaler.apply(F.col("features")))
 
 
+def _scale_parts(fit: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both parts z-scored with the statistics of ``fit``."""
+    return standardize(fit, fit), standardize(other, fit)
+
+
 def credit_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vectors z-scored with training statistics (population deviation)."""
     encoded = encode(_valid(spark, data_dir))[0].persist(StorageLevel.MEMORY_AND_DISK)
@@ -124,7 +130,7 @@ def credit_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _encoded_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    encoded = encode(_valid(spark, data_dir))[0].persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = cut_lineage(encode(_valid(spark, data_dir))[0])
     train = encoded.where(F.col("split") == "train").select("applicant_id", "features", "label")
     test = encoded.where(F.col("split") == "test").select("applicant_id", "features", "label")
     return train, test
@@ -176,13 +182,10 @@ def _predict(spark: SparkSession, data_dir: str, model: Callable[[DataFrame, Dat
              oversample: bool = True, scale: bool = False, seed: int = SEED) -> DataFrame:
     train, test = _encoded_parts(spark, data_dir)
     if scale:
-        stacked = train.unionByName(test)
-        scaled = standardize(stacked, train)
-        train = scaled.join(train.select("applicant_id"), "applicant_id", "left_semi")
-        test = scaled.join(test.select("applicant_id"), "applicant_id", "left_semi")
+        train, test = _scale_parts(train, test)
     fit = ft.smote(train, seed=seed).drop("synthetic") if oversample else train
-    # Model fitting scans its input several times; keep it instead of re-deriving it.
-    fit = fit.persist(StorageLevel.MEMORY_AND_DISK)
+    # Model fitting scans its input several times; write it once instead of re-deriving it.
+    fit = cut_lineage(fit)
     out = model(_ids(fit), _ids(test))
     return out.select(F.col("id").alias("applicant_id"), "prediction", "probability")
 
@@ -222,19 +225,25 @@ def _folds(train: DataFrame, k: int, seed: int, stratified: bool) -> list[cl.Fol
     assigned = ft.kfold(train, "applicant_id", k, seed, by=by, tag="stratified" if stratified else "fold")
     if stratified:
         assigned = assigned.drop("label")
-    tagged = train.join(assigned, "applicant_id").persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = cut_lineage(train.join(assigned, "applicant_id"))
+    first_id = int(tagged.agg(F.max("applicant_id")).first()[0]) + 1
     out = []
     for f in range(k):
-        out.append(cl.FoldData(f, tagged.where(F.col("fold") != f).drop("fold"),
-                               tagged.where(F.col("fold") == f).drop("fold")))
+        out.append(cl.FoldData(f, cut_lineage(tagged.where(F.col("fold") != f).drop("fold")),
+                               cut_lineage(tagged.where(F.col("fold") == f).drop("fold")),
+                               {"first_id": first_id}))
     return out
 
 
 def _oversampled(fold: cl.FoldData, seed: int) -> DataFrame:
-    """The fold's training part with SMOTE rows, cached once for all models."""
+    """The fold's training part with SMOTE rows, written once for all models.
+
+    Synthetic ids start above every id of the fold, held-out part included.
+    """
     if "smote" not in fold.extra:
-        over = ft.smote(fold.train, seed=seed, tag=f"smote:{fold.fold}").drop("synthetic")
-        fold.extra["smote"] = over.persist(StorageLevel.MEMORY_AND_DISK)
+        first = fold.extra["first_id"]
+        over = ft.smote(fold.train, seed=seed, tag=f"smote:{fold.fold}", first_id=first).drop("synthetic")
+        fold.extra["smote"] = cut_lineage(over)
     return fold.extra["smote"]
 
 
@@ -284,7 +293,7 @@ def credit_grid_search(spark: SparkSession, data_dir: str, seed: int = SEED,
     train, _ = _encoded_parts(spark, data_dir)
     folds = _folds(train, FOLDS, seed, stratified=True)
     grid = [(t, f, d, i) for t in trees for f in GRID_FEATURES for d in GRID_DEPTHS for i in GRID_IMPURITIES]
-    weighted = {fold.fold: _balanced_weights(fold.train).persist(StorageLevel.MEMORY_AND_DISK) for fold in folds}
+    weighted = {fold.fold: cut_lineage(_balanced_weights(fold.train)) for fold in folds}
 
     def score(setting, fold: cl.FoldData) -> float:
         t, f, d, i = setting
@@ -313,10 +322,8 @@ def _fold_model(name: str, fit: DataFrame, valid: DataFrame, seed: int, rounds:
         return cl.gaussian_nb(fit, valid)
     if name == "adaboost":
         return cl.adaboost(fit, valid, DEFAULT_BOOST_TREE, rounds, seed)
-    stacked = fit.unionByName(valid)
-    scaled = standardize(stacked, fit)
-    return cl.linear_svm(scaled.join(fit.select("id"), "id", "left_semi"),
-                         scaled.join(valid.select("id"), "id", "left_semi"), seed=seed)
+    fit_scaled, valid_scaled = _scale_parts(fit, valid)
+    return cl.linear_svm(fit_scaled, valid_scaled, seed=seed)
 
 
 def credit_classifier_comparison(spark: SparkSession, data_dir: str, k: int = FOLDS, seed: int = SEED,
@@ -359,7 +366,7 @@ def credit_adaboost_predictions(spark: SparkSession, data_dir: str, rounds: int
     settings = cl.draw_tree_settings(count, seed)
     scores = random_search(train, settings, seed=seed)
     best = settings[min(range(count), key=lambda i: (-scores[i], i))]
-    fit = ft.smote(train, seed=seed).drop("synthetic").persist(StorageLevel.MEMORY_AND_DISK)
+    fit = cut_lineage(ft.smote(train, seed=seed).drop("synthetic"))
     test_rows = test.withColumn("label", F.lit(None).cast("int"))
     out = cl.adaboost(_ids(fit), _ids(test_rows), best, rounds, seed).select(
         F.col("id").alias("applicant_id"), "prediction", "probability")
