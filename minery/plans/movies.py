@@ -50,7 +50,13 @@ def _users(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def user_cosine_neighbors(spark: SparkSession, data_dir: str, n: int = USER_NEIGHBORS) -> DataFrame:
     """Each user's ``n`` most similar users by cosine of normalised ratings, zeros included."""
     matrix = rc.rating_matrix(_ratings(spark, data_dir))
-    pairs = rc.user_cosine(rc.normalize_ratings(matrix))
+    values = rc.normalize_ratings(matrix)
+    # A bounded catalogue makes user vectors short enough for a blocked dense
+    # product; otherwise the salted sparse join on movies is used.
+    dense = rc.dense_cosine_lists(values, n)
+    if dense is not None:
+        return dense
+    pairs = rc.user_cosine(values)
     lists = rc.neighbor_lists(pairs, _users(matrix), "user_id", "neighbor_id", "similarity", n)
     return lists.select("user_id", "rank", "neighbor_id", "similarity")
 
