@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minery.llm import byte_bpe, language_id, line_dedup, mixing, sharding, simhash, url_filters
+from minery.llm import (byte_bpe, language_id, line_dedup, mixing, quality_rules, secret_scan, sharding, simhash,
+                        spot_signatures, url_filters)
 from minery.llm.tables import materialize
 from minery.sources.tables import read_table
 
@@ -33,6 +34,44 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filters.judge_pages(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds passwords, keys and other secrets."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    kind = lambda no: F.size(F.filter("spans", lambda s: s["kind_no"] == no)).cast("long")
+    known = secret_scan.spell(F.filter("spans", lambda s: s["kind_no"] < 3))
+    return found.select("doc_id", kind(0).alias("n_assign"), kind(1).alias("n_access"), kind(2).alias("n_hex"),
+                        F.sha2(known, 256).alias("base_sha256"), secret_scan.spell(F.col("spans")).alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep or drop every document by quality rules that hardly ever reject a good one."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return quality_rules.judge_quality(docs, labels).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken")
+
+
+def signature_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how alike it is to an edited copy and to the next document.
+
+    The edited copy keeps the first half and takes its other half from the start of
+    the next document.
+    """
+    docs, anchors = read_table(spark, data_dir, "documents").select("doc_id", "text"), spot_signatures.common_words()
+    whole = docs.withColumn("text", F.coalesce("text", F.lit("")))
+    signed = spot_signatures.with_next_row(spot_signatures.with_signatures(whole, "text", "own", anchors),
+                                           {"text": "next_text", "own": "next"})
+    n = F.char_length("text")
+    half = F.floor(n / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
+    both = spot_signatures.with_signatures(signed.withColumn("edited_text", edited), "edited_text", "edited", anchors)
+    return both.select(
+        "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"),
+        spot_signatures.fingerprint(F.col("own")).alias("fingerprint"),
+        spot_signatures.fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        spot_signatures.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+        spot_signatures.likeness(F.col("own"), F.col("next")).alias("near_next"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes: sources weigh 3, 1, 2 in turn and share 150% of all words."""
     docs = read_table(spark, data_dir, "documents")
