@@ -14,11 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from minery.session import cut_lineage
+
 
 def with_position(df: DataFrame, order_by: Sequence[str], by: Sequence[str] = (),
                   name: str = "position", num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row within its ``by`` group,
-    in ascending ``order_by`` order. ``order_by`` must make the order total."""
+    in ascending ``order_by`` order. ``order_by`` must make the order total.
+
+    The sorted rows are written to the checkpoint folder first. Range bounds come
+    from a sample, so counting and numbering have to see one and the same split.
+    """
     by = list(by)
     keys = by + list(order_by)
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -26,6 +32,7 @@ def with_position(df: DataFrame, order_by: Sequence[str], by: Sequence[str] = ()
               .sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = cut_lineage(tagged)
     counts = (tagged.groupBy("_pid", *by)
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")))
     w = Window.partitionBy(*by).orderBy("_pid") if by else Window.orderBy("_pid")

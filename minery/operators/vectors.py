@@ -62,6 +62,24 @@ def _top_k_rows(keys: np.ndarray, ids: np.ndarray, k: int) -> list[np.ndarray]:
     return out
 
 
+def _exact_nearest(keys: np.ndarray, distances: np.ndarray, a: np.ndarray, b: np.ndarray, ids: np.ndarray,
+                   k: int, slack: float = 1e-6) -> list[np.ndarray]:
+    """The ``k`` nearest columns per row, measured by subtraction.
+
+    ``distances`` come from an expanded square, whose rounding error can set equal
+    vectors apart. Every column within ``slack`` of the ``k``-th is measured again;
+    ``distances`` then hold the new values.
+    """
+    picks = []
+    for row, key in enumerate(keys):
+        limit = np.partition(key, k - 1)[k - 1] if len(key) > k else np.inf
+        near = np.flatnonzero(np.isfinite(key) & (key <= limit + slack))
+        exact = np.sqrt(((b[near] - a[row]) ** 2).sum(axis=1))
+        distances[row, near] = exact
+        picks.append(near[np.lexsort((ids[near], np.round(exact, ROUND)))][:k])
+    return picks
+
+
 def _pair_blocks(keyed: DataFrame, blocks: int) -> DataFrame:
     """Rows tagged ``_side`` 0 (left) or 1 (right) under every block pair they
     belong to: block ``b`` is the left side of pairs ``(b, *)`` and the right
@@ -96,7 +114,7 @@ def _local_top(metric: str, k: int):
         if metric == "correlation":
             keys = -keys
         keys[lid[:, None] == rid[None, :]] = np.inf
-        picks = _top_k_rows(keys, rid, k)
+        picks = _exact_nearest(keys, s, a, b, rid, k) if metric == "euclidean" else _top_k_rows(keys, rid, k)
         ids, nbrs, vals = [], [], []
         for i, cols in enumerate(picks):
             cols = cols[np.isfinite(keys[i, cols])]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from minery.operators import baskets as bk
 from minery.operators.sampling import keep, keep_rate
+from minery.session import scratch_path
 from minery.sources.tables import read_table
 from minery.sources.writers import write_table
 
@@ -95,13 +96,13 @@ def _named_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_association_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Named product rules with supports, confidence and lift, sorted by lift.
 
-    When ``output`` is given the rule table is also written there as parquet.
+    The rule table is also written as parquet to ``output``, by default a new
+    folder beside the checkpoints.
     """
     rules = bk.sort_rules(_named_rules(spark, data_dir)).select(
         "antecedent", "consequent", "antecedent_names", "consequent_names", "antecedent_support",
         "consequent_support", "support", "confidence", "lift")
-    if output:
-        write_table(rules, output)
+    write_table(rules, output or scratch_path(spark, "rules"))
     return rules
 
 
@@ -126,14 +127,26 @@ def aisle_association_rules(spark: SparkSession, data_dir: str, min_support: flo
     The denominator is every order in ``basket_lines``, including orders whose
     products are all unknown.
     """
-    lines = _lines(spark, data_dir)
+    return _level_rules(spark, data_dir, "aisle", min_support, max_length, min_confidence, min_lift)
+
+
+def basket_department_rules(spark: SparkSession, data_dir: str, min_support: float = 0.01,
+                            max_length: int = MAX_LENGTH, min_confidence: float = MIN_CONFIDENCE,
+                            min_lift: float = MIN_LIFT) -> DataFrame:
+    """Rules between departments, the coarsest level of the product hierarchy; otherwise as for aisles."""
+    return _level_rules(spark, data_dir, "department", min_support, max_length, min_confidence, min_lift)
+
+
+def _level_rules(spark: SparkSession, data_dir: str, level: str, min_support: float, max_length: int,
+                 min_confidence: float, min_lift: float) -> DataFrame:
+    """Rules between the values of ``<level>_id``; an id with several names gets the first of them."""
+    lines, key = _lines(spark, data_dir), f"{level}_id"
     n = bk.count_baskets(lines)
     products = read_table(spark, data_dir, "products")
-    aisle_lines = lines.join(products.select("product_id", "aisle_id"), "product_id", "inner")
-    baskets = bk.distinct_baskets(aisle_lines, "order_id", "aisle_id")
-    aisles = products.select("aisle_id", "aisle").dropDuplicates(["aisle_id"])
+    baskets = bk.distinct_baskets(lines.join(products.select("product_id", key), "product_id"), "order_id", key)
+    names = products.groupBy(key).agg(F.min(level).alias(level))
     rules = bk.association_rules(baskets, n, min_support, MIN_LENGTH, max_length, min_confidence,
-                                 min_lift, names=aisles, id_col="aisle_id", name_col="aisle")
+                                 min_lift, names=names, id_col=key, name_col=level)
     return bk.sort_rules(rules).select(
         F.col("antecedent").cast("array<int>").alias("antecedent"),
         F.col("consequent").cast("array<int>").alias("consequent"),

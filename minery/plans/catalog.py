@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minery.functions.ordering import running_max_before, with_table_order
+from minery.session import scratch_path
 from minery.sources.tables import read_table
 from minery.sources.writers import write_table
 
@@ -51,13 +52,12 @@ def rating_file_validation(spark: SparkSession, data_dir: str, quarantine: str |
     """Counts of null, out-of-range, exactly repeated, doubly rated and late rating rows.
 
     ``late`` rows have ``rated_at`` earlier than the largest ``rated_at`` of the
-    rows before them in file order. With ``quarantine`` the null and
-    out-of-range rows are written there.
+    rows before them in file order. The null and out-of-range rows
+    are written to ``quarantine``, by default a new folder beside the checkpoints.
     """
     ratings = read_table(spark, data_dir, "movie_ratings")
     _, bad = split_ratings(ratings)
-    if quarantine:
-        write_table(bad, quarantine)
+    write_table(bad, quarantine or scratch_path(spark, "rating-quarantine"))
     cols = ratings.columns
     rating = F.col("rating")
     simple = ratings.agg(

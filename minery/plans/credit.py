@@ -18,7 +18,7 @@ from pyspark.storagelevel import StorageLevel
 
 from minery.operators import classify as cl
 from minery.operators import features as ft
-from minery.session import cut_lineage
+from minery.session import compact, cut_lineage, scratch_path
 from minery.sources.tables import read_table
 from minery.sources.writers import write_predictions, write_table
 
@@ -47,10 +47,9 @@ FROM applicants
 """
 
 CREDIT_ONE_HOT_SQL = f"""
-WITH valid AS (SELECT * FROM applicants WHERE {VALID_APPLICANT_SQL}),
-long AS (
+WITH long AS (
   SELECT applicant_id, split, col AS "column", lower(trim(CAST(val AS VARCHAR))) AS v
-  FROM (SELECT applicant_id, split, CAST(f3 AS VARCHAR) AS f3, f4, f7, f8, f9, f10, f11 FROM valid)
+  FROM (SELECT applicant_id, split, CAST(f3 AS VARCHAR) AS f3, f4, f7, f8, f9, f10, f11 FROM applicants)
   UNPIVOT INCLUDE NULLS (val FOR col IN (f3, f4, f7, f8, f9, f10, f11))),
 levels AS (SELECT DISTINCT "column", v AS level FROM long WHERE split = 'train' AND v IS NOT NULL)
 SELECT l.applicant_id, l."column", lv.level, CASE WHEN l.v = lv.level THEN 1.0 ELSE 0.0 END AS value
@@ -75,10 +74,10 @@ def validate_applicants(applicants: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def read_credit_applications(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Every applicant row with ``is_valid``; with ``quarantine`` the invalid rows are written there."""
+    """Every applicant row with ``is_valid``. Invalid rows are also written to ``quarantine``,
+    by default a new folder beside the checkpoints."""
     applicants = _applicants(spark, data_dir)
-    if quarantine:
-        write_table(validate_applicants(applicants)[1], quarantine)
+    write_table(validate_applicants(applicants)[1], quarantine or scratch_path(spark, "applicant-quarantine"))
     return applicants.withColumn("is_valid", _valid_expr())
 
 
@@ -91,10 +90,10 @@ def _train_rows(valid: DataFrame) -> DataFrame:
 
 
 def credit_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``applicant_id, column, level, value``: indicators of training levels for every valid applicant."""
-    valid = _valid(spark, data_dir)
-    model = ft.fit_one_hot(_train_rows(valid), CATEGORICAL)
-    return ft.one_hot_long(valid, model, "applicant_id")
+    """``applicant_id, column, level, value``: indicators of training levels for every applicant."""
+    applicants = _applicants(spark, data_dir)
+    model = ft.fit_one_hot(_train_rows(applicants), CATEGORICAL)
+    return ft.one_hot_long(applicants, model, "applicant_id")
 
 
 def encode(valid: DataFrame, fit_on: DataFrame | None = None) -> tuple[DataFrame, ft.FeatureModel]:
@@ -107,8 +106,8 @@ def encode(valid: DataFrame, fit_on: DataFrame | None = None) -> tuple[DataFrame
 
 
 def credit_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One feature vector per valid applicant: numeric columns, then indicators."""
-    return encode(_valid(spark, data_dir))[0]
+    """One feature vector per applicant, labelled or not: numeric columns, then indicators."""
+    return encode(_applicants(spark, data_dir))[0]
 
 
 def standardize(encoded: DataFrame, fit_on: DataFrame) -> DataFrame:
@@ -125,12 +124,12 @@ def _scale_parts(fit: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame
 
 def credit_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vectors z-scored with training statistics (population deviation)."""
-    encoded = encode(_valid(spark, data_dir))[0].persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = encode(_applicants(spark, data_dir))[0].persist(StorageLevel.MEMORY_AND_DISK)
     return standardize(encoded, encoded.where(F.col("split") == "train"))
 
 
 def _encoded_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    encoded = cut_lineage(encode(_valid(spark, data_dir))[0])
+    encoded = compact(encode(_valid(spark, data_dir))[0])
     train = encoded.where(F.col("split") == "train").select("applicant_id", "features", "label")
     test = encoded.where(F.col("split") == "test").select("applicant_id", "features", "label")
     return train, test
@@ -144,19 +143,19 @@ def credit_smote(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFr
 
 def credit_kfold(spark: SparkSession, data_dir: str, k: int = FOLDS, seed: int = SEED) -> DataFrame:
     """``applicant_id, fold``: shuffled folds of near-equal size over training applicants."""
-    return ft.kfold(_train_rows(_valid(spark, data_dir)), "applicant_id", k, seed)
+    return ft.kfold(_train_rows(_applicants(spark, data_dir)), "applicant_id", k, seed)
 
 
 def credit_stratified_folds(spark: SparkSession, data_dir: str, k: int = FOLDS, seed: int = SEED) -> DataFrame:
     """``applicant_id, label, fold``: folds that keep each label's share."""
-    train = _train_rows(_valid(spark, data_dir)).select("applicant_id", F.col("credit").cast("int").alias("label"))
+    train = _train_rows(_applicants(spark, data_dir)).select("applicant_id", F.col("credit").cast("int").alias("label"))
     return ft.kfold(train, "applicant_id", k, seed, by=["label"], tag="stratified")
 
 
 def credit_holdout_split(spark: SparkSession, data_dir: str, test_share: float = HOLDOUT_TEST_SHARE,
                          seed: int = SEED) -> DataFrame:
     """``applicant_id, part``: a seeded 75/25 train/test split of training applicants."""
-    return ft.holdout(_train_rows(_valid(spark, data_dir)), "applicant_id", test_share, seed)
+    return ft.holdout(_train_rows(_applicants(spark, data_dir)), "applicant_id", test_share, seed)
 
 
 def _ids(df: DataFrame) -> DataFrame:
@@ -167,7 +166,7 @@ def credit_holdout_f1(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
     """Per-class F1 and accuracy of Gaussian naive Bayes on a 75/25 holdout split."""
     valid = _valid(spark, data_dir)
     train_rows = _train_rows(valid)
-    parts = ft.holdout(train_rows, "applicant_id", HOLDOUT_TEST_SHARE, seed)
+    parts = credit_holdout_split(spark, data_dir, HOLDOUT_TEST_SHARE, seed)
     rows = train_rows.join(parts, "applicant_id").persist(StorageLevel.MEMORY_AND_DISK)
     fit_rows = rows.where(F.col("part") == "train")
     encoded, _ = encode(rows, fit_on=fit_rows)
@@ -185,7 +184,7 @@ def _predict(spark: SparkSession, data_dir: str, model: Callable[[DataFrame, Dat
         train, test = _scale_parts(train, test)
     fit = ft.smote(train, seed=seed).drop("synthetic") if oversample else train
     # Model fitting scans its input several times; write it once instead of re-deriving it.
-    fit = cut_lineage(fit)
+    fit = compact(fit)
     out = model(_ids(fit), _ids(test))
     return out.select(F.col("id").alias("applicant_id"), "prediction", "probability")
 
@@ -225,7 +224,7 @@ def _folds(train: DataFrame, k: int, seed: int, stratified: bool) -> list[cl.Fol
     assigned = ft.kfold(train, "applicant_id", k, seed, by=by, tag="stratified" if stratified else "fold")
     if stratified:
         assigned = assigned.drop("label")
-    tagged = cut_lineage(train.join(assigned, "applicant_id"))
+    tagged = compact(train.join(assigned, "applicant_id"))
     first_id = int(tagged.agg(F.max("applicant_id")).first()[0]) + 1
     out = []
     for f in range(k):
@@ -243,7 +242,7 @@ def _oversampled(fold: cl.FoldData, seed: int) -> DataFrame:
     if "smote" not in fold.extra:
         first = fold.extra["first_id"]
         over = ft.smote(fold.train, seed=seed, tag=f"smote:{fold.fold}", first_id=first).drop("synthetic")
-        fold.extra["smote"] = cut_lineage(over)
+        fold.extra["smote"] = compact(over)
     return fold.extra["smote"]
 
 
@@ -359,17 +358,17 @@ def credit_adaboost_predictions(spark: SparkSession, data_dir: str, rounds: int
     """Boosted trees tuned by random search, refitted on all training applicants.
 
     The tree setting with the best ten-fold class-1 F1 drives boosting on the
-    oversampled training rows; every test applicant gets a 0/1 prediction. With
-    ``output`` the predictions are written one per line in ``applicant_id`` order.
+    oversampled training rows; every test applicant gets a 0/1 prediction. The
+    predictions are also written one per line in ``applicant_id`` order to
+    ``output``, by default a new folder beside the checkpoints.
     """
     train, test = _encoded_parts(spark, data_dir)
     settings = cl.draw_tree_settings(count, seed)
     scores = random_search(train, settings, seed=seed)
     best = settings[min(range(count), key=lambda i: (-scores[i], i))]
-    fit = cut_lineage(ft.smote(train, seed=seed).drop("synthetic"))
+    fit = compact(ft.smote(train, seed=seed).drop("synthetic"))
     test_rows = test.withColumn("label", F.lit(None).cast("int"))
-    out = cl.adaboost(_ids(fit), _ids(test_rows), best, rounds, seed).select(
-        F.col("id").alias("applicant_id"), "prediction", "probability")
-    if output:
-        write_predictions(out, output, "applicant_id", "prediction")
+    out = cut_lineage(cl.adaboost(_ids(fit), _ids(test_rows), best, rounds, seed).select(
+        F.col("id").alias("applicant_id"), "prediction", "probability"))
+    write_predictions(out, output or scratch_path(spark, "credit-predictions"), "applicant_id", "prediction")
     return out

@@ -17,6 +17,7 @@ from pyspark.storagelevel import StorageLevel
 
 from minery.operators import cluster as km
 from minery.operators.vectors import block_neighbors, projected_neighbors
+from minery.session import cut_lineage, scratch_path
 from minery.sources.images import WIDTH, check_images, l2_normalize, rescale, split_images
 from minery.sources.tables import read_table
 from minery.sources.writers import write_predictions, write_table
@@ -69,13 +70,11 @@ def _cached_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_image_vectors(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """``image_id, width, is_valid`` for every image row.
 
-    With ``quarantine`` the invalid rows (wrong width, a value outside 0..255
-    or a null) are written there as parquet.
+    The invalid rows (wrong width, a value outside 0..255 or a null) are written as
+    parquet to ``quarantine``, by default a new folder beside the checkpoints.
     """
     images = _images(spark, data_dir)
-    if quarantine:
-        _, bad = split_images(images)
-        write_table(bad, quarantine)
+    write_table(split_images(images)[1], quarantine or scratch_path(spark, "image-quarantine"))
     return check_images(images)
 
 
@@ -194,20 +193,18 @@ def image_clustering_best_of(spark: SparkSession, data_dir: str, k: int = K, res
                              quarantine: str | None = None) -> DataFrame:
     """Best-of-``restarts`` correlation k-means labels (1..K) for every valid image.
 
-    With ``quarantine`` the invalid image rows are written there. With
-    ``output`` both labellings are written as text, one line per image in
-    ``image_id`` order, under ``output/by_silhouette`` and ``output/by_sse``.
+    The invalid image rows are written to ``quarantine``, and both labellings as
+    text, one line per image in ``image_id`` order, to ``output/by_silhouette`` and
+    ``output/by_sse``. Both default to new folders beside the checkpoints.
     """
     images = _images(spark, data_dir)
     valid, bad = split_images(images, WIDTH)
-    if quarantine:
-        write_table(bad, quarantine)
+    write_table(bad, quarantine or scratch_path(spark, "image-quarantine"))
     vectors = rescale(valid).persist(StorageLevel.MEMORY_AND_DISK)
     wide, _ = best_of_runs(vectors, k, restarts, seed)
-    if output:
-        wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
-        write_predictions(wide, f"{output.rstrip('/')}/by_silhouette", "image_id", "cluster_by_silhouette")
-        write_predictions(wide, f"{output.rstrip('/')}/by_sse", "image_id", "cluster_by_sse")
+    wide, output = cut_lineage(wide), output or scratch_path(spark, "image-clusters")
+    write_predictions(wide, f"{output.rstrip('/')}/by_silhouette", "image_id", "cluster_by_silhouette")
+    write_predictions(wide, f"{output.rstrip('/')}/by_sse", "image_id", "cluster_by_sse")
     return wide
 
 

@@ -18,6 +18,7 @@ from minery.operators import knn
 from minery.operators import recommend as rc
 from minery.operators import similarity as sim
 from minery.operators import text as tx
+from minery.session import cut_lineage, scratch_path
 from minery.sources.tables import read_table
 from minery.sources.writers import write_predictions
 
@@ -78,19 +79,46 @@ def _cf_predictions(matrix: DataFrame, requests: DataFrame, n_neighbors: int,
     return rc.predict(requests, ranked, matrix, "user_id", "neighbor_id", "user_id", n_neighbors, by)
 
 
+def _written(spark: SparkSession, predictions: DataFrame, output: str | None) -> DataFrame:
+    """The predictions, after writing them in request order."""
+    predictions = cut_lineage(predictions)
+    write_predictions(predictions, output or scratch_path(spark, "ratings"), "request_id", "prediction")
+    return predictions
+
+
+def movie_rating_prediction_pearson(spark: SparkSession, data_dir: str, n_neighbors: int = USER_NEIGHBORS,
+                                    output: str | None = None) -> DataFrame:
+    """Integer rating 0..5 for each request from the users whose ratings correlate most with its user's.
+
+    Correlations are signed and rounded to 9 decimals. The predictions are also
+    written one per line in request order to ``output``, by default a new folder
+    beside the checkpoints.
+    """
+    ratings = _ratings(spark, data_dir)
+    matrix = cut_lineage(rc.rating_matrix(ratings))
+    near = rc.pearson_neighbors(matrix, ratings.select("movie_id").distinct().count(), n_neighbors)
+    requests = read_table(spark, data_dir, "rating_requests").select("request_id", "user_id", "movie_id")
+    rated = matrix.select(F.col("user_id").alias("neighbor_id"), "movie_id", "rating")
+    weight = F.round("similarity", 9)
+    sums = (requests.join(near, "user_id").join(rated, ["neighbor_id", "movie_id"]).groupBy("request_id")
+            .agg(F.round(F.sum(weight * F.col("rating")), 9).alias("num"), F.round(F.sum(weight), 9).alias("den")))
+    result = requests.join(sums, "request_id", "left").select(
+        "request_id", "user_id", "movie_id", rc.clamp_prediction(F.col("num"), F.col("den"), 3.0))
+    return _written(spark, result, output)
+
+
 def movie_rating_prediction_cf(spark: SparkSession, data_dir: str, n_neighbors: int = USER_NEIGHBORS,
                                output: str | None = None) -> DataFrame:
     """Integer rating 0..5 for each request from its user's most similar users.
 
-    With ``output`` the predictions are also written one per line in request order.
+    The predictions are also written one per line in request order to ``output``,
+    by default a new folder beside the checkpoints.
     """
     matrix = rc.rating_matrix(_ratings(spark, data_dir))
     requests = read_table(spark, data_dir, "rating_requests").select("request_id", "user_id", "movie_id")
     preds = _cf_predictions(matrix, requests, n_neighbors)
     result = requests.join(preds, "request_id").select("request_id", "user_id", "movie_id", "prediction")
-    if output:
-        write_predictions(result, output, "request_id", "prediction")
-    return result
+    return _written(spark, result, output)
 
 
 # ----------------------------------------------------------------------------- profiles
@@ -210,9 +238,7 @@ def movie_rating_prediction_content(spark: SparkSession, data_dir: str,
     ranked = _content_ranked(spark, data_dir)
     preds = rc.predict(requests, ranked, matrix, "movie_id", "neighbor_id", "movie_id", n_neighbors)
     result = requests.join(preds, "request_id").select("request_id", "user_id", "movie_id", "prediction")
-    if output:
-        write_predictions(result, output, "request_id", "prediction")
-    return result
+    return _written(spark, result, output)
 
 
 # ----------------------------------------------------------------------------- evaluation

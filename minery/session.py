@@ -65,6 +65,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def compact(df):
+    """``cut_lineage`` with partitions sized by their bytes, for tables that a model reads many times.
+
+    A few hundred rows then lie in one partition instead of one per shuffle
+    partition, and every pass over them starts one task.
+    """
+    return cut_lineage(df.hint("rebalance"))
+
+
 def cut_lineage(df):
     """Write ``df`` to the checkpoint folder and continue from the written copy.
 

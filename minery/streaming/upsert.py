@@ -21,9 +21,15 @@ from pyspark.sql import functions as F
 
 def read_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                 files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` (optionally only those matching ``file_glob``)
-    as a stream, oldest first, ``files_per_trigger`` files per micro-batch."""
-    probe = spark.read.parquet(os.path.join(folder, file_glob) if file_glob else folder)
+    """Parquet files below ``folder`` as a stream, oldest first, ``files_per_trigger`` per micro-batch.
+
+    With ``file_glob`` only matching entries of ``folder`` are read. A match may be
+    a file or a table folder of part files.
+    """
+    matches = os.path.join(folder, file_glob) if file_glob else folder
+    probe = spark.read.parquet(matches)
+    if file_glob and all(f.count(".parquet") > 1 for f in probe.inputFiles()):
+        folder, file_glob = matches, None  # part files lie inside the matching folders
     reader = (spark.readStream.schema(probe.schema)
               .option("maxFilesPerTrigger", files_per_trigger)
               .option("latestFirst", "false"))
