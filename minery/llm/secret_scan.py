@@ -23,7 +23,8 @@ PATTERNS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{12,}", "hex": "[0-9a-f]{32
 KINDS = list(PATTERNS)
 MIN_VALUE = 8  # characters of an assigned value
 IDENTIFIER = "[A-Za-z0-9+/_=-]{8,}"
-SYMBOLS = 66  # characters that a candidate may hold
+ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
+LEAN = 300  # sightings of a character that its overall frequency is worth
 
 
 def _pairs(value: Column) -> Column:
@@ -34,19 +35,28 @@ def _pairs(value: Column) -> Column:
 def train(samples: DataFrame) -> DataFrame:
     """Log-likelihood ratios ``pair``, ``ratio`` of random to ordinary, from ``value`` and ``is_random``.
 
-    At most ``SYMBOLS`` squared rows. Every transition counts once more than seen.
+    Has a row for every pair of ``ALPHABET``. A transition seen rarely leans on how
+    common its second character is.
     """
-    pairs = (samples.where(F.char_length("value") > 1).select("is_random", F.explode(_pairs(F.col("value"))).alias("pair"))
-             .groupBy("pair").agg(F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary")))
-    after = Window.partitionBy(F.substring("pair", 1, 1))
-    share = lambda c: (F.col(c) + 1) / (F.sum(c).over(after) + SYMBOLS)
-    return pairs.select("pair", (F.log(share("random")) - F.log(share("ordinary"))).alias("ratio"))
+    seen = (samples.where(F.char_length("value") > 1).select("is_random", F.explode(_pairs(F.col("value"))).alias("pair"))
+            .groupBy("pair").agg(F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary")))
+    letters = F.split(F.lit(ALPHABET), "")
+    every = (samples.sparkSession.range(1).select(F.explode(letters).alias("first"))
+             .select("first", F.explode(letters).alias("second")).withColumn("pair", F.concat("first", "second")))
+    counts = every.join(seen, "pair", "left").fillna(0, ["random", "ordinary"])
+
+    def share(kind: str) -> Column:
+        total = lambda *by: F.sum(kind).over(Window.partitionBy(*by))
+        common = (total("second") + 1) / (total() + len(ALPHABET))
+        return (F.col(kind) + LEAN * common) / (total("first") + LEAN)
+
+    return counts.select("pair", (F.log(share("random")) - F.log(share("ordinary"))).alias("ratio"))
 
 
 def score(tokens: DataFrame, model: DataFrame) -> DataFrame:
     """Add to the distinct ``value`` column of ``tokens`` its summed log-likelihood ``ratio``.
 
-    Transitions that no sample had say nothing.
+    Characters outside ``ALPHABET`` say nothing.
     """
     # The model is bounded by the alphabet, so it goes to every task.
     return (tokens.select("value", F.explode(_pairs(F.col("value"))).alias("pair")).join(F.broadcast(model), "pair", "left")
@@ -85,8 +95,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text: str = "text", mi
 
     known, candidates = hits.where(F.col("kind_no") < 3), hits.where(F.col("kind_no") == 3)
     every = scanned.count() // sample_documents + 1
-    ordinary = (docs.where(F.pmod(F.xxhash64(id_col), F.lit(every)) == 0).where(~whole.rlike("|".join(list(PATTERNS.values())[:3])))
-                .select(F.explode(F.regexp_extract_all(whole, F.lit(IDENTIFIER), 0)).alias("value"), F.lit(False).alias("is_random")))
+    rest = F.regexp_replace(whole, "|".join(PATTERNS[kind] for kind in KINDS[:3]), " ")
+    ordinary = (docs.where(F.pmod(F.xxhash64(id_col), F.lit(every)) == 0)
+                .select(F.explode(F.regexp_extract_all(rest, F.lit(IDENTIFIER), 0)).alias("value"), F.lit(False).alias("is_random")))
     model = materialize(train(known.select("value", F.lit(True).alias("is_random")).unionByName(ordinary)), "characters")
     random = score(candidates.select("value").distinct(), model).where(F.col("ratio") >= min_ratio)
 
