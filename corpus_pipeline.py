@@ -37,10 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document; ``intact`` says that decoding them gives the text back."""
-    codec = byte_bpe.ByteBpe.from_file(jobs.vocabulary_file())
-    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, codec, offsets=False), codec)
-    return coded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
-                        (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("intact"))
+    coded = byte_bpe.encode_texts(docs, byte_bpe.ByteBpe.from_file(jobs.vocabulary_file()), offsets=False)
+    return coded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), "intact")
 
 
 STAGES = [

@@ -19,14 +19,14 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from minery.llm.tables import append_columns
 
 # The published split pattern of this family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 1 << 19  # pieces that a task keeps the ids of
+REMEMBERED = 1 << 17  # pieces that a task keeps the ids of
 LONGEST_KEPT = 64  # characters; longer pieces hardly come again
 
 
@@ -154,20 +154,23 @@ class ByteBpe:
 
 
 def encode_texts(docs: DataFrame, codec: ByteBpe, text: str = "text", offsets: bool = True) -> DataFrame:
-    """Add ``ids`` and, with ``offsets``, the character offsets ``starts`` and ``ends`` of the tokens.
+    """Add ``ids``, ``intact`` and, with ``offsets``, the character offsets ``starts`` and ``ends`` of the tokens.
+
+    ``intact`` says that decoding the ids at once gave the text back.
 
     Null and empty texts have empty arrays.
     """
     names = ("ids", "starts", "ends") if offsets else ("ids",)
-    added = StructType([StructField(n, ArrayType(IntegerType(), False)) for n in names])
+    added = StructType([StructField("intact", BooleanType()), *[StructField(n, ArrayType(IntegerType(), False)) for n in names]])
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        rows = []
+        rows, intact = [], []
         for value in batch.column(0):
             value = value.as_py() or ""
             ids = codec.encode(value)
+            intact.append(codec.decode(ids) == value.encode())
             rows.append((ids, *codec.offsets(value, ids)) if offsets else (ids,))
-        return [pa.array([r[i] for r in rows], pa.list_(pa.int32())) for i in range(len(names))]
+        return [pa.array(intact), *[pa.array([r[i] for r in rows], pa.list_(pa.int32())) for i in range(len(names))]]
 
     return append_columns(docs, [text], added, compute)
 

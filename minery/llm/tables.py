@@ -14,6 +14,7 @@ from minery.session import scratch_path
 # White space as the word rules of this subpackage see it: space and \t \n \v \f \r.
 SPACES = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+SLICE_ROWS = 1024  # rows whose Python values exist at one time
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -49,9 +50,11 @@ def append_columns(df: DataFrame, inputs: Sequence[str], added: StructType,
     names = [f.name for f in kept] + added.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            given = pa.RecordBatch.from_arrays(batch.columns[n_kept:n_kept + n_in], names=list(inputs))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:n_kept], *compute(given)], names=names)
+        for whole in batches:
+            for at in range(0, whole.num_rows, SLICE_ROWS):
+                batch = whole.slice(at, SLICE_ROWS)
+                given = pa.RecordBatch.from_arrays(batch.columns[n_kept:n_kept + n_in], names=list(inputs))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:n_kept], *compute(given)], names=names)
 
     return frame.mapInArrow(run, StructType([*kept, *added.fields]))
 

@@ -62,7 +62,7 @@ def test_tokens_match_another_encoder_and_decode_back(docs, codec):
     other = tiktoken.Encoding("other", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     for row in byte_bpe.decode_ids(byte_bpe.encode_texts(docs, codec), codec).collect():
         text = row.text or ""
-        assert row.ids == other.encode_ordinary(text)
+        assert row.ids == other.encode_ordinary(text) and row.intact
         assert bytes(row.decoded) == text.encode() and row.decoded_text == text
         for token, start, end in zip(row.ids, row.starts, row.ends):
             assert other.decode_single_token_bytes(token) in text[start:end].encode()
