@@ -63,7 +63,7 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         chars = byte_characters()
-        spell = lambda token: "".join(chars[b] for b in token)
+        spell = lambda token: "".join(chars[b] for b in token)
         model = Tokenizer(models.BPE(vocab={spell(t): r for t, r in ranks.items()},
                                      merges=[(spell(a), spell(b)) for a, b in merge_rules(ranks)],
                                      ignore_merges=True))

@@ -37,7 +37,7 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds passwords, keys and other secrets."""
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
-    kind = lambda no: F.size(F.filter("spans", lambda s: s["kind_no"] == no)).cast("long")
+    kind = lambda no: F.size(F.filter("spans", lambda s: s["kind_no"] == no)).cast("long")
     known = secret_scan.spell(F.filter("spans", lambda s: s["kind_no"] < 3))
     return found.select("doc_id", kind(0).alias("n_assign"), kind(1).alias("n_access"), kind(2).alias("n_hex"),
                         F.sha2(known, 256).alias("base_sha256"), secret_scan.spell(F.col("spans")).alias("spans"))

@@ -36,7 +36,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     whole = F.coalesce(F.col(text), F.lit(""))
     df = docs.withColumn("_words", F.regexp_extract_all(whole, F.lit(WORD_PATTERN), 0))
     df = df.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
-    rest = lambda c, k: F.slice(c, k, F.greatest(F.size(c), F.lit(1)))
+    rest = lambda c, k: F.slice(c, k, F.greatest(F.size(c), F.lit(1)))
     two = F.zip_with("_hashes", rest("_hashes", 2), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
     windows = F.zip_with(two, rest("_hashes", 3), lambda ab, c: F.when(c.isNotNull(), F.xxhash64(ab, c)))
     # Sorted by hash, equal windows are neighbours.

@@ -46,7 +46,7 @@ def train(samples: DataFrame) -> DataFrame:
     counts = every.join(seen, "pair", "left").fillna(0, ["random", "ordinary"])
 
     def share(kind: str) -> Column:
-        total = lambda *by: F.sum(kind).over(Window.partitionBy(*by))
+        total = lambda *by: F.sum(kind).over(Window.partitionBy(*by))
         common = (total("second") + 1) / (total() + len(ALPHABET))
         return (F.col(kind) + LEAN * common) / (total("first") + LEAN)
 

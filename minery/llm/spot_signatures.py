@@ -36,7 +36,7 @@ def with_signatures(docs: DataFrame, text: str, name: str, anchors: list[str], c
     marked = F.transform(F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(WORD), 0),
                          lambda w: F.when(w.isin(anchors), F.xxhash64(w).bitwiseOR(F.lit(1)))
                          .otherwise(F.xxhash64(w).bitwiseAND(F.lit(-2))))
-    common = lambda w: w.bitwiseAND(F.lit(1)) == 1
+    common = lambda w: w.bitwiseAND(F.lit(1)) == 1
     pairs = F.zip_with(F.col(words), F.concat(F.array(F.lit(0).cast("long")), F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))),
                        lambda w, before: F.when(~common(w), F.struct(w.alias("word"), F.when(common(before), before).alias("anchor"))))
     df = (docs.withColumn(words, marked).withColumn(content, F.filter(pairs, lambda p: p.isNotNull()))
@@ -53,7 +53,7 @@ def with_signatures(docs: DataFrame, text: str, name: str, anchors: list[str], c
 
 def fingerprint(signatures: Column) -> Column:
     """A short name of a signature set: its length and a 128-bit hash."""
-    part = lambda *c: F.lpad(F.lower(F.hex(F.xxhash64(*c))), 16, "0")
+    part = lambda *c: F.lpad(F.lower(F.hex(F.xxhash64(*c))), 16, "0")
     return F.concat(F.size(signatures).cast("string"), F.lit("-"), part(signatures), part(F.lit("set"), signatures))
 
 

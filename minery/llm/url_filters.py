@@ -27,7 +27,7 @@ TRACKING = r"(?i)(?<=[?&])(?:utm_[a-z]+|ref|gclid|fbclid)=[^&]*&?"
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a url; both empty for null or without ``://``."""
-    part = lambda i: F.coalesce(F.regexp_extract(url, AUTHORITY, i), F.lit(""))
+    part = lambda i: F.coalesce(F.regexp_extract(url, AUTHORITY, i), F.lit(""))
     return ascii_lower(part(1)), part(2)
 
 

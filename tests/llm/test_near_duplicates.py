@@ -80,7 +80,7 @@ def test_groups_match_brute_force(docs, rows, monkeypatch, shard_rows):
     for i, r in enumerate(rows):
         ids = [rows[j][0] for j in range(len(rows)) if label[j] == label[i] and rows[j][0] is not None]
         want.append((r[0], prints[i], min(ids, default=None)))
-    order = lambda r: (r[0] is None, r[0] or 0)
+    order = lambda r: (r[0] is None, r[0] or 0)
     assert sorted(((r[0], r[1] % (1 << 64), r[2]) for r in got), key=order) == sorted(want, key=order)
 
 

@@ -36,7 +36,7 @@ def test_verdicts_spread_over_aliases(spark):
 def test_secrets_known_and_random(spark):
     # All keys and passwords here are random and belong to nothing.
     rng = random.Random(1)
-    key = lambda n, letters: "".join(rng.choices(letters, k=n))
+    key = lambda n, letters: "".join(rng.choices(letters, k=n))
     mixed = string.ascii_letters + string.digits
     plain = " ".join("".join(rng.choices(["the", "tion", "er", "ing", "and"], k=rng.randint(2, 6))) for _ in range(400))
     texts = [f"x Password = '{key(24, mixed)}' {plain}" for _ in range(60)]
@@ -91,7 +91,7 @@ def test_a_new_shard_only_takes():
 
 @pytest.mark.parametrize("bucket_bytes", [1 << 26, 2000])
 def test_shards_hold_every_row_once(docs, rows, bucket_bytes):
-    read = lambda: sharding.shuffle_into_shards(docs, 4, bucket_bytes=bucket_bytes).collect()
+    read = lambda: sharding.shuffle_into_shards(docs, 4, bucket_bytes=bucket_bytes).collect()
     got = read()
     assert Counter((r.doc_id, r.text) for r in got) == Counter((r[0], r[1]) for r in rows)
     slots = defaultdict(list)
@@ -99,7 +99,7 @@ def test_shards_hold_every_row_once(docs, rows, bucket_bytes):
         slots[r.shard].append(r.slot)
         assert r["size"] == len((r.text or "").encode()) + 16
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    place = lambda rows: sorted((r.shard, r.slot, str(r.doc_id)) for r in rows)
+    place = lambda rows: sorted((r.shard, r.slot, str(r.doc_id)) for r in rows)
     assert place(read()) == place(got)
 
 

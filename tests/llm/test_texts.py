@@ -19,7 +19,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def test_shared_lines_go_and_others_keep_their_order(docs, rows, no_docs):
-    key = lambda line: line.strip(" \t\n\x0b\x0c\r").lower()
+    key = lambda line: line.strip(" \t\n\x0b\x0c\r").lower()
     seen = Counter(k for r in rows for k in {key(x) for x in (r[1] or "").split("\n")})
     want = Counter()
     for r in rows:
