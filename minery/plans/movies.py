@@ -44,22 +44,10 @@ def normalize_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.normalize_ratings(rc.rating_matrix(_ratings(spark, data_dir)))
 
 
-def _users(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return matrix.select(*by, "user_id").dropDuplicates([*by, "user_id"])
-
-
 def user_cosine_neighbors(spark: SparkSession, data_dir: str, n: int = USER_NEIGHBORS) -> DataFrame:
     """Each user's ``n`` most similar users by cosine of normalised ratings, zeros included."""
     matrix = rc.rating_matrix(_ratings(spark, data_dir))
-    values = rc.normalize_ratings(matrix)
-    # A bounded catalogue makes user vectors short enough for a blocked dense
-    # product; otherwise the salted sparse join on movies is used.
-    dense = rc.dense_cosine_lists(values, n)
-    if dense is not None:
-        return dense
-    pairs = rc.user_cosine(values)
-    lists = rc.neighbor_lists(pairs, _users(matrix), "user_id", "neighbor_id", "similarity", n)
-    return lists.select("user_id", "rank", "neighbor_id", "similarity")
+    return rc.cosine_lists(rc.normalize_ratings(matrix), n)
 
 
 def user_pearson_neighbors(spark: SparkSession, data_dir: str, n: int = USER_NEIGHBORS) -> DataFrame:
@@ -71,12 +59,9 @@ def user_pearson_neighbors(spark: SparkSession, data_dir: str, n: int = USER_NEI
     return lists.select("user_id", "rank", "neighbor_id", F.col("similarity").alias("corr"))
 
 
-def _cf_predictions(matrix: DataFrame, requests: DataFrame, n_neighbors: int,
-                    by: Sequence[str] = ()) -> DataFrame:
-    by = list(by)
-    pairs = rc.user_cosine(rc.normalize_ratings(matrix, by), by)
-    ranked = rc.ranked_nonzero(pairs, _users(matrix, by), "user_id", "neighbor_id", "similarity", by)
-    return rc.predict(requests, ranked, matrix, "user_id", "neighbor_id", "user_id", n_neighbors, by)
+def _cf_predictions(matrix: DataFrame, requests: DataFrame, n_neighbors: int) -> DataFrame:
+    near = rc.cosine_lists(rc.normalize_ratings(matrix), n_neighbors, requests)
+    return rc.predict(requests, near.where("similarity <> 0"), matrix, "user_id", "neighbor_id", "user_id", n_neighbors)
 
 
 def _written(spark: SparkSession, predictions: DataFrame, output: str | None) -> DataFrame:
@@ -210,7 +195,7 @@ def _content_pairs(spark: SparkSession, data_dir: str,
 def movie_content_neighbors(spark: SparkSession, data_dir: str, n_neighbors: int = CONTENT_NEIGHBORS,
                             stop_words: Sequence[str] | None = None) -> DataFrame:
     """Each movie's ``n_neighbors`` most similar movies by TF-IDF cosine of profiles, zeros included."""
-    scores, movies = _content_pairs(spark, data_dir, stop_words)
+    scores, movies = map(cut_lineage, _content_pairs(spark, data_dir, stop_words))
     knn.allow_group_limit(spark, n_neighbors)
     ranked = sim.rank_with_zero_fill(scores, movies, movies.select(F.col("movie_id").alias("neighbor_id")),
                                      "movie_id", "neighbor_id", n_neighbors, exclude_self=True)
@@ -295,9 +280,7 @@ def recommender_cross_validation(spark: SparkSession, data_dir: str, ks: Sequenc
     grid = F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k")
     by = ["cv"]
 
-    pairs = rc.user_cosine(rc.normalize_ratings(train, by), by)
-    user_ranked = rc.ranked_nonzero(pairs, _users(train, by), "user_id", "neighbor_id", "similarity", by)
-    user_ranked = user_ranked.where(F.col("rank") <= max_n)
+    user_ranked = cut_lineage(rc.cosine_lists(rc.normalize_ratings(train, by), max_n, requests, by).where("similarity <> 0"))
     content_ranked = _content_ranked(spark, data_dir).where(F.col("rank") <= max_n)
 
     def predict_all(ranked: DataFrame, key: str, rated_by: str, method: str) -> DataFrame:

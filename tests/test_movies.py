@@ -1,28 +1,102 @@
-"""User neighbours: the dense block product equals the sparse join with zero fill."""
+"""User neighbours and rating predictions against the sparse join and against plain NumPy."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from minery.operators import cosine
 from minery.operators import recommend as rc
 from minery.plans import movies
 from minery.sources.tables import read_table
 
 
+def _lists(df, score: str) -> dict:
+    return {(r["user_id"], r["rank"]): (r["neighbor_id"], round(r[score], 9) + 0.0) for r in df.collect()}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_dense_and_sparse_user_lists_agree(spark, data_root, folder):
-    data_dir = f"{data_root}/{folder}"
-    matrix = rc.rating_matrix(read_table(spark, data_dir, "movie_ratings"))
+def test_block_and_sparse_user_lists_agree(spark, data_root, folder):
+    matrix = rc.rating_matrix(read_table(spark, f"{data_root}/{folder}", "movie_ratings"))
     values = rc.normalize_ratings(matrix)
     users = matrix.select("user_id").distinct()
     sparse = rc.neighbor_lists(rc.user_cosine(values), users, "user_id", "neighbor_id", "similarity", 30)
-    dense = rc.dense_cosine_lists(values, 30)
-    a = {(r["user_id"], r["rank"]): (r["neighbor_id"], round(r["similarity"], 9)) for r in sparse.collect()}
-    b = {(r["user_id"], r["rank"]): (r["neighbor_id"], round(r["similarity"], 9)) for r in dense.collect()}
-    assert a == b and len(a) > 0
+    expected = _lists(sparse, "similarity")
+    assert _lists(rc.cosine_lists(values, 30), "similarity") == expected and expected
+    vectors = cosine.sparse_vectors(values, "user_id", "movie_id", "value")
+    many = cosine.top_cosine(vectors, 30, vectors, skip_same=True, block_rows=7).withColumnRenamed("id", "user_id")
+    assert _lists(many, "score") == expected
+
+
+def test_slices_of_dimensions_add_up():
+    rng = np.random.default_rng(1)
+    dense = rng.random((9, 50)) * (rng.random((9, 50)) < 0.3)
+    dense[4] = 0
+    part = pd.DataFrame({"dims": [np.flatnonzero(r) * 10**12 for r in dense], "vals": [r[r > 0] for r in dense]})
+    norm = np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-300)
+    for width in (1, 7, 4096):
+        assert np.allclose(cosine.block_cosine(part, part[:3], width), (dense / norm) @ (dense / norm)[:3].T)
+
+
+@pytest.fixture(scope="module")
+def ratings(spark, sf0001):
+    """Averaged ratings as a dense user x movie array (0: unrated), with the ids of both sides."""
+    table = read_table(spark, sf0001, "movie_ratings").toPandas()
+    mean = table.dropna(subset=["rating"]).groupby(["user_id", "movie_id"])["rating"].mean().unstack()
+    return mean, table["movie_id"].nunique()
+
+
+def _nearest(scores: np.ndarray, n: int) -> np.ndarray:
+    """Columns by falling score, ties by position, without the row itself."""
+    scores = np.round(scores, 9)
+    np.fill_diagonal(scores, -np.inf)
+    return np.argsort(-scores, axis=1, kind="stable")[:, :min(n, len(scores) - 1)]
+
+
+def _predicted(mean: pd.DataFrame, scores: np.ndarray, n: int, requests: pd.DataFrame) -> dict:
+    near, place = _nearest(scores.copy(), n), {u: i for i, u in enumerate(mean.index)}
+    out = {}
+    for request, user, movie in requests.itertuples(index=False):
+        value = 3.0
+        if user in place and movie in mean.columns:
+            row = place[user]
+            rated = mean[movie].to_numpy()[near[row]]
+            weight = scores[row, near[row]][~np.isnan(rated)]
+            if abs(weight.sum()) > 0:
+                value = round(float((weight * rated[~np.isnan(rated)]).sum() / weight.sum()), 9)
+        out[request] = int(min(max(np.round(value), 0), 5))
+    return out
+
+
+@pytest.mark.parametrize("n", [5, 454])
+def test_ratings_from_similar_users_match_plain_arrays(spark, sf0001, ratings, n):
+    mean, _ = ratings
+    spread = mean.max(axis=1) - mean.min(axis=1)
+    values = mean.sub(mean.mean(axis=1), axis=0).div(spread.where(spread > 0), axis=0).fillna(0).to_numpy()
+    norm = np.linalg.norm(values, axis=1, keepdims=True)
+    unit = np.divide(values, norm, out=np.zeros_like(values), where=norm > 0)
+    requests = read_table(spark, sf0001, "rating_requests").select("request_id", "user_id", "movie_id").toPandas()
+    expected = _predicted(mean, np.round(unit @ unit.T, 9), n, requests)
+    got = movies.movie_rating_prediction_cf(spark, sf0001, n)
+    assert {r["request_id"]: r["prediction"] for r in got.collect()} == expected
+
+
+def test_correlated_users_match_plain_arrays(spark, sf0001, ratings):
+    mean, n_movies = ratings
+    full = np.zeros((len(mean), n_movies))
+    full[:, :mean.shape[1]] = mean.fillna(0)
+    scores = np.nan_to_num(np.corrcoef(full))
+    near = _nearest(scores.copy(), 20)
+    ids = mean.index.to_numpy()
+    expected = {(ids[u], r + 1): (ids[v], round(scores[u, v], 9) + 0.0) for u in range(len(ids)) for r, v in enumerate(near[u])}
+    got = _lists(movies.user_pearson_neighbors(spark, sf0001, 20), "corr")
+    assert got.keys() == expected.keys()
+    assert all(got[k][0] == expected[k][0] and abs(got[k][1] - expected[k][1]) < 1e-8 for k in got)
 
 
-def test_dense_lists_fall_back_for_large_catalogues(spark, sf0001):
-    values = rc.normalize_ratings(rc.rating_matrix(read_table(spark, sf0001, "movie_ratings")))
-    assert rc.dense_cosine_lists(values, 5, max_items=1) is None
-    assert movies.user_cosine_neighbors(spark, sf0001, n=5).count() > 0
+def test_holdout_uses_a_quarter_of_all_pairs(spark, sf0001, ratings):
+    mean, _ = ratings
+    row = movies.recommender_holdout_rmse(spark, sf0001).first()
+    assert row["pairs"] == round(0.25 * int(mean.notna().sum().sum()))
+    assert 0 < row["rmse"] < 2.5 and row["rmse_constant"] > 0
