@@ -58,7 +58,7 @@ def basket_support_stream(spark: SparkSession, data_dir: str, output: str | None
     output = output or scratch_path(spark, "basket-support")
     checkpoint = checkpoint or os.path.join(output.rstrip("/") + "-checkpoint")
     lines = read_stream(spark, data_dir, "basket_lines.parquet", files_per_trigger)
-    run_upsert(support_counts_stream(lines), output, checkpoint)
+    run_upsert(support_counts_stream(lines), output, checkpoint, ["item"])
     return product_support_from_counts(read_upserts(spark, output, ["item"]))
 
 
@@ -80,7 +80,7 @@ def rating_stream_matrix(spark: SparkSession, data_dir: str, output: str | None
     output = output or scratch_path(spark, "rating-matrix")
     checkpoint = checkpoint or os.path.join(output.rstrip("/") + "-checkpoint")
     ratings = read_stream(spark, data_dir, "movie_ratings.parquet", files_per_trigger)
-    run_upsert(rating_matrix_stream(ratings), output, checkpoint)
+    run_upsert(rating_matrix_stream(ratings), output, checkpoint, ["user_id", "movie_id"])
     current = read_upserts(spark, output, ["user_id", "movie_id"])
     return current.select("user_id", "movie_id", (F.col("total") / F.col("n")).alias("rating"),
                           F.col("n").cast("bigint").alias("n"), "last_rated_at")

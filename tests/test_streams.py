@@ -30,7 +30,7 @@ def test_basket_support_stream_restarts(spark, sf0001, tmp_path):
     _chunked_copy(spark, sf0001, "basket_lines", src, 2)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     lines = streams.read_stream(spark, src, "basket_lines-*.parquet")
-    streams.run_upsert(streams.support_counts_stream(lines), out, ckpt)
+    streams.run_upsert(streams.support_counts_stream(lines), out, ckpt, ["item"], epoch_batches=2)
     _chunked_copy_more = os.path.join(src, "late")
     os.makedirs(_chunked_copy_more)
     _chunked_copy(spark, sf0001, "basket_lines", _chunked_copy_more, 3)
@@ -39,7 +39,7 @@ def test_basket_support_stream_restarts(spark, sf0001, tmp_path):
             os.replace(os.path.join(_chunked_copy_more, f), os.path.join(src, "again-" + f))
     # The second half replays the same lines: deduplicated state must absorb them.
     lines = streams.read_stream(spark, src, "*.parquet")
-    streams.run_upsert(streams.support_counts_stream(lines), out, ckpt)
+    streams.run_upsert(streams.support_counts_stream(lines), out, ckpt, ["item"], epoch_batches=2)
     got = streams.product_support_from_counts(streams.read_upserts(spark, out, ["item"]))
     assert rows_of(got) == rows_of(baskets.product_support(spark, sf0001))
 
@@ -51,9 +51,9 @@ def test_rating_stream_matches_batch_after_restart(spark, sf0001, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     first = sorted(os.listdir(src))[0]
     lines = streams.read_stream(spark, src, first)
-    streams.run_upsert(streams.rating_matrix_stream(lines), out, ckpt)
+    streams.run_upsert(streams.rating_matrix_stream(lines), out, ckpt, ["user_id", "movie_id"], epoch_batches=2)
     lines = streams.read_stream(spark, src, "movie_ratings-*.parquet")
-    streams.run_upsert(streams.rating_matrix_stream(lines), out, ckpt)
+    streams.run_upsert(streams.rating_matrix_stream(lines), out, ckpt, ["user_id", "movie_id"], epoch_batches=2)
     current = streams.read_upserts(spark, out, ["user_id", "movie_id"])
     got = current.select("user_id", "movie_id", (F.col("total") / F.col("n")).alias("rating"), "n")
     want = movies.user_movie_rating_matrix(spark, sf0001)
