@@ -247,6 +247,27 @@ def name_sides(rules: DataFrame, names: DataFrame, id_col: str, name_col: str) -
     return rules.join(gathered, key, "left")
 
 
+def suggest_items(baskets: DataFrame, rules: DataFrame, n: int = 5) -> DataFrame:
+    """``basket, rank, item, confidence, lift``: what the rules suggest to add to each basket.
+
+    A rule with one item on its right side applies to a basket that holds its whole
+    left side but not that item. An item takes the values of its rule with the
+    highest lift. Only items that occur in rules are gathered per basket, so a huge
+    basket stays small, and everything after that keeps the baskets' partitioning.
+    """
+    single = rules.where(F.size("consequent") == 1).select(
+        F.col("antecedent")[0].alias("_first"), "antecedent", F.col("consequent")[0].alias("item"), "confidence", "lift")
+    used = single.select(F.explode(F.array_append("antecedent", F.col("item"))).alias("item")).distinct()
+    held = baskets.join(used, "item", "left_semi").groupBy("basket").agg(F.collect_set("item").alias("_held"))
+    applied = (held.withColumn("_first", F.explode("_held")).join(single, "_first")
+               .where((F.size(F.array_except("antecedent", "_held")) == 0) & ~F.array_contains("_held", F.col("item"))))
+    value = F.struct(F.round("lift", 9).alias("l"), F.round("confidence", 9).alias("c"), "lift", "confidence")
+    best = applied.groupBy("basket", "item").agg(F.max(value).alias("_best"))
+    order = Window.partitionBy("basket").orderBy(F.col("_best.l").desc(), F.col("_best.c").desc(), "item")
+    return (best.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n)
+            .select("basket", "rank", "item", "_best.confidence", "_best.lift"))
+
+
 def sort_rules(rules: DataFrame) -> DataFrame:
     """Lift descending, then antecedent, then consequent (arrays element-wise)."""
     return rules.orderBy(F.col("lift").desc(), F.col("antecedent").asc(), F.col("consequent").asc())

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from minery.session import cut_lineage
+
 ROUND = 9
 
 
@@ -25,6 +27,12 @@ def stack(series: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in series.to_numpy()])
 
 
+def unit(x: np.ndarray) -> np.ndarray:
+    """Rows scaled to unit length; zero rows stay 0."""
+    norm = np.sqrt((x * x).sum(axis=1, keepdims=True))
+    return np.divide(x, norm, out=np.zeros_like(x), where=norm > 0)
+
+
 def centred_unit(x: np.ndarray) -> np.ndarray:
     """Rows centred on their own mean and scaled to unit length; constant rows become 0.
 
@@ -33,9 +41,7 @@ def centred_unit(x: np.ndarray) -> np.ndarray:
     """
     if x.size == 0:
         return x
-    c = x - x.mean(axis=1, keepdims=True)
-    norm = np.sqrt((c * c).sum(axis=1, keepdims=True))
-    return np.divide(c, norm, out=np.zeros_like(c), where=norm > 0)
+    return unit(x - x.mean(axis=1, keepdims=True))
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -182,20 +188,61 @@ def random_projection(points: DataFrame, id_col: str, vec_col: str, dim: int, ou
             .withColumnRenamed("_id", id_col).withColumnRenamed("_vec", "proj"))
 
 
+def cell_neighbors(points: DataFrame, id_col: str, vec_col: str, k: int, probes: int = 8, seed: int = 42,
+                   block_rows: int = 2048, max_cells: int = 16384) -> DataFrame:
+    """Approximate ``k`` nearest points by an inverted index of cells.
+
+    About ``sqrt(n)`` points, at most ``max_cells``, are drawn as cell centres and
+    broadcast. Every point belongs to the cell of its nearest centre and is
+    compared with the members of its ``probes`` nearest cells, so the number of
+    compared pairs grows with ``n ** 1.5``. A crowded cell is cut into parts of
+    about ``block_rows`` points that meet in tasks of their own. Returns
+    ``id, rank, neighbor_id, score``.
+    """
+    n_cells = min(max_cells, math.ceil(math.sqrt(points.count())))
+    drawn = points.orderBy(F.xxhash64(F.lit(seed), F.col(id_col)), id_col).limit(n_cells).select(vec_col).collect()
+    if not drawn:
+        return points.select(F.col(id_col).alias("id"), F.lit(0).alias("rank"), F.col(id_col).alias("neighbor_id"),
+                             F.lit(0.0).alias("score"))
+    centres = points.sparkSession.sparkContext.broadcast(np.array([r[0] for r in drawn], dtype=np.float64))
+
+    def find_cells(batches):
+        for pdf in batches:
+            if len(pdf):
+                nearest = np.argsort(squared_distances(stack(pdf["_vec"]), centres.value), axis=1, kind="stable")[:, :probes]
+                yield pdf.assign(_cells=list(nearest.astype(np.int32)))
+
+    placed = cut_lineage(points.select(F.col(id_col).alias("_id"), F.col(vec_col).alias("_vec"))
+                         .mapInPandas(find_cells, "_id long, _vec array<double>, _cells array<int>"))
+    asks = placed.select(F.explode("_cells").alias("_cell"), "_id", "_vec")
+    members = placed.select(F.col("_cells")[0].alias("_cell"), "_id", "_vec")
+    parts = lambda rows, name: rows.groupBy("_cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name))
+    sizes = F.broadcast(parts(asks, "_asking").join(parts(members, "_held"), "_cell"))  # at most max_cells rows
+    own = lambda n: F.pmod(F.xxhash64("_id"), F.col(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    sides = (asks.join(sizes, "_cell").select("_cell", own("_asking").alias("_lb"), each("_held").alias("_rb"),
+                                              F.lit(0).alias("_side"), "_id", "_vec")
+             .unionByName(members.join(sizes, "_cell").select("_cell", each("_asking").alias("_lb"), own("_held").alias("_rb"),
+                                                              F.lit(1).alias("_side"), "_id", "_vec")))
+    found = sides.groupBy("_cell", "_lb", "_rb").applyInPandas(
+        _local_top("euclidean", k), "id long, neighbor_id long, score double")
+    return _rank(found, k, "euclidean")
+
+
 def projected_neighbors(points: DataFrame, id_col: str, vec_col: str, k: int, project_dim: int = 48,
-                        candidates: int = 24, seed: int = 42, block_rows: int = 2048) -> DataFrame:
+                        candidates: int = 24, probes: int = 8, seed: int = 42, block_rows: int = 2048) -> DataFrame:
     """Approximate ``k`` nearest Euclidean neighbours with exact reported distances.
 
-    Vectors are first projected to ``project_dim`` dimensions; the block search
-    of ``block_neighbors`` runs on the projections and keeps ``candidates``
-    per point, so the all-pairs stage shuffles and multiplies short vectors
-    only. The candidate pairs then fetch both full vectors by two equi-joins
-    and are scored exactly in SQL; a neighbour missed by the projection is the
-    only error. Returns ``id, rank, neighbor_id, score``.
+    Vectors are first projected to ``project_dim`` dimensions; ``cell_neighbors``
+    searches the projections and keeps ``candidates`` per point, so only short
+    vectors are compared, and each with a small share of the others. The
+    candidate pairs then fetch both full vectors by two equi-joins and are
+    scored exactly in SQL; a neighbour missed by the search is the only error.
+    Returns ``id, rank, neighbor_id, score``.
     """
-    dim = len(points.select(vec_col).first()[0])
-    proj = random_projection(points, id_col, vec_col, dim, project_dim, seed)
-    cands = block_neighbors(proj, id_col, "proj", candidates, "euclidean", block_rows)
+    first = points.select(vec_col).first()
+    proj = cut_lineage(random_projection(points, id_col, vec_col, len(first[0]) if first else 0, project_dim, seed))
+    cands = cell_neighbors(proj, id_col, "proj", candidates, probes, seed, block_rows)
     full = points.select(F.col(id_col).alias("_id"), F.col(vec_col).alias("_vec"))
     pairs = (cands.select("id", "neighbor_id")
              .join(full.select(F.col("_id").alias("id"), F.col("_vec").alias("_a")), "id")

@@ -119,6 +119,19 @@ def rule_graph(spark: SparkSession, data_dir: str, n: int = TOP_RULES) -> DataFr
         "src", "dst", "src_kind", "dst_kind", "weight")
 
 
+def basket_product_suggestions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """``order_id, rank, product_id, product_name, confidence, lift``: up to ``n`` products to add to each order.
+
+    They come from the association rules that the order's products trigger; an
+    order without such a rule has no row.
+    """
+    baskets, total = _baskets(spark, data_dir)
+    rules = bk.association_rules(baskets, total, MIN_SUPPORT, MIN_LENGTH, MAX_LENGTH, MIN_CONFIDENCE, MIN_LIFT)
+    names = read_table(spark, data_dir, "products").groupBy("product_id").agg(F.min("product_name").alias("product_name"))
+    found = bk.suggest_items(baskets, rules, n).withColumnsRenamed({"basket": "order_id", "item": "product_id"})
+    return found.join(names, "product_id", "left").select("order_id", "rank", "product_id", "product_name", "confidence", "lift")
+
+
 def aisle_association_rules(spark: SparkSession, data_dir: str, min_support: float = 0.01,
                             max_length: int = MAX_LENGTH, min_confidence: float = MIN_CONFIDENCE,
                             min_lift: float = MIN_LIFT) -> DataFrame:
@@ -286,6 +299,22 @@ SELECT row_number() OVER (ORDER BY lift DESC, antecedent, consequent)::INT AS po
 FROM kept, m
 """)
 
+BASKET_PRODUCT_SUGGESTIONS_SQL = ("WITH " + _SETS_SQL.format(ms=MIN_SUPPORT) + """,
+held AS (SELECT order_id, list(product_id) AS items FROM b GROUP BY order_id),
+kept AS (SELECT * FROM rules WHERE confidence >= 0.2 AND lift >= 1.0 AND len(consequent) = 1),
+applied AS (
+  SELECT order_id, consequent[1] AS product_id, confidence, lift,
+         row_number() OVER (PARTITION BY order_id, consequent[1]
+                            ORDER BY round(lift, 9) DESC, round(confidence, 9) DESC) AS choice
+  FROM held JOIN kept ON list_has_all(items, antecedent) AND NOT list_contains(items, consequent[1])),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id
+                               ORDER BY round(lift, 9) DESC, round(confidence, 9) DESC, product_id)::INT AS rank
+  FROM applied WHERE choice = 1)
+SELECT r.order_id, r.rank, r.product_id, p.product_name, r.confidence, r.lift
+FROM ranked r LEFT JOIN products p ON p.product_id = r.product_id WHERE r.rank <= 5
+""")
+
 RULE_GRAPH_SQL = ("WITH " + _SETS_SQL.format(ms=MIN_SUPPORT) + """,
 kept AS (SELECT *, row_number() OVER (ORDER BY lift DESC, antecedent, consequent) AS position
          FROM rules WHERE confidence >= 0.2 AND lift >= 1.0),

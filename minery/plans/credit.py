@@ -209,6 +209,19 @@ def credit_random_forest(spark: SparkSession, data_dir: str, trees: int = TREES)
     return _predict(spark, data_dir, lambda a, b: cl.random_forest(a, b, trees))
 
 
+def credit_feature_importance(spark: SparkSession, data_dir: str, trees: int = TREES, seed: int = SEED) -> DataFrame:
+    """``position, column, level, importance``: what each encoded feature adds to the random forest.
+
+    ``level`` is null for numeric columns. Features that no tree splits on have 0.
+    """
+    encoded, model = encode(_valid(spark, data_dir))
+    train = compact(_train_rows(encoded).select("applicant_id", "features", "label"))
+    shares = cl.forest_importance(_ids(compact(ft.smote(train, seed=seed).drop("synthetic"))), trees)
+    features = [(c, None) for c in model.numeric] + [(c, level) for c, level, _ in model.one_hot.indicators()]
+    return spark.createDataFrame([(i, *names, share) for i, (names, share) in enumerate(zip(features, shares, strict=True))],
+                                 "position int, column string, level string, importance double")
+
+
 DEFAULT_BOOST_TREE = cl.TreeSetting("gini", 3, 2)
 
 

@@ -10,8 +10,10 @@ elbow curve) advance together, one pass over the cached vectors per round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -150,6 +152,47 @@ def image_cluster_silhouette(spark: SparkSession, data_dir: str, k: int = K) ->
     return spark.createDataFrame([(float(score), used)], "silhouette double, clusters int")
 
 
+def image_cluster_profiles(spark: SparkSession, data_dir: str, k: int = K, top: int = 5) -> DataFrame:
+    """``cluster, size, mean_image, top_images, top_corr`` of the fixed-start clusters.
+
+    Lists each cluster's ``top`` images that correlate most with its mean. An empty
+    cluster shows the centre it kept and no images.
+    """
+    vectors, state = _fixed_run(spark, data_dir, k)
+    means = state[0]["centres"]
+    placed = km.labels(vectors, {0: state[0]["assigned"]}, measured={0: means})
+    sizes = {r["cluster"]: r["count"] for r in placed.groupBy("cluster").count().collect()}
+    order = Window.partitionBy("cluster").orderBy(F.round("corr", 9).desc(), "image_id")
+    best: dict[int, list] = {c: [] for c in range(k)}
+    for r in placed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).orderBy("rank").collect():
+        best[r["cluster"]].append((r["image_id"], r["corr"]))
+    vectors.unpersist()
+    rows = [(c, sizes.get(c, 0), means[c].tolist(), [i for i, _ in best[c]], [v for _, v in best[c]]) for c in range(k)]
+    return spark.createDataFrame(rows, "cluster int, size bigint, mean_image array<double>, top_images array<bigint>, "
+                                       "top_corr array<double>")
+
+
+def image_clustering_by_metric(spark: SparkSession, data_dir: str, k: int = K, output: str | None = None) -> DataFrame:
+    """``metric, clusters, sse, silhouette`` of fixed-start k-means by three ways to compare images.
+
+    The silhouette uses distance 1 - correlation throughout, so that rows compare.
+    Every image's final cluster under each metric is written to ``output``, by
+    default a new folder beside the checkpoints.
+    """
+    vectors = _cached_vectors(spark, data_dir)
+    start, rows, placed = {0: _fixed_start(vectors, k)}, [], []
+    for metric in km.METRICS:
+        state = km.kmeans(vectors, start, metric=metric)
+        assigned = {0: state[0]["assigned"]}
+        total = sum(part for _, part in km.sse(vectors, state, metric=metric).values())
+        score, used = km.silhouette(vectors, assigned, metric=metric)[0]
+        rows.append((metric, used, float(total), float(score)))
+        placed.append(km.labels(vectors, assigned, metric=metric).select(F.lit(metric).alias("metric"), "image_id", "cluster"))
+    write_table(reduce(DataFrame.unionByName, placed), output or scratch_path(spark, "image-clusters-by-metric"))
+    vectors.unpersist()
+    return spark.createDataFrame(rows, "metric string, clusters int, sse double, silhouette double")
+
+
 def image_elbow_curve(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = ELBOW_KS) -> DataFrame:
     """``k, sse, silhouette, rounds`` of fixed-start correlation k-means for every K in ``ks``."""
     vectors = _cached_vectors(spark, data_dir)
@@ -222,8 +265,8 @@ def image_correlation_neighbors(spark: SparkSession, data_dir: str, k: int = NEI
 
 def image_approx_neighbors(spark: SparkSession, data_dir: str, k: int = NEIGHBORS,
                            project_dim: int = 48, candidates: int = 24, seed: int = SEED) -> DataFrame:
-    """Approximate k nearest Euclidean neighbours: candidates ranked on random
-    Gaussian projections, then scored exactly. Reported distances are exact."""
+    """Approximate k nearest Euclidean neighbours: candidates from the nearest cells of
+    an index over random Gaussian projections. Reported distances are exact."""
     found = projected_neighbors(_vectors(spark, data_dir), "image_id", "vec", k,
                                 project_dim=project_dim, candidates=candidates, seed=seed)
     return found.select(F.col("id").alias("image_id"), "rank", "neighbor_id", F.col("score").alias("distance"))

@@ -106,6 +106,14 @@ def movie_rating_prediction_cf(spark: SparkSession, data_dir: str, n_neighbors:
     return _written(spark, result, output)
 
 
+def movie_recommendations(spark: SparkSession, data_dir: str, n: int = 10, min_raters: int = 10,
+                          n_neighbors: int = USER_NEIGHBORS) -> DataFrame:
+    """``user_id, rank, movie_id, score, raters``: the ``n`` unrated movies that similar users like best."""
+    matrix = cut_lineage(rc.rating_matrix(_ratings(spark, data_dir)))
+    near = rc.cosine_lists(rc.normalize_ratings(matrix), n_neighbors)
+    return rc.recommend(near, matrix, n, min_raters)
+
+
 # ----------------------------------------------------------------------------- profiles
 
 def top3_actors_per_movie(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

@@ -121,3 +121,18 @@ def test_f1_table_counts(spark):
     rows = {r["label"]: r for r in cl.f1_table(pred, truth).collect()}
     assert (rows[1]["tp"], rows[1]["fp"], rows[1]["fn"]) == (1, 1, 1)
     assert rows[1]["f1"] == pytest.approx(0.5) and rows[0]["accuracy"] == pytest.approx(0.5)
+
+
+def test_importance_finds_the_deciding_feature(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, [*rng.normal(size=3).tolist(), float(i % 2), 7.0], i % 2) for i in range(200)]
+    shares = cl.forest_importance(spark.createDataFrame(rows, "id long, features array<double>, label int"), trees=10)
+    assert np.argmax(shares) == 3 and shares[4] == 0 and sum(shares) == pytest.approx(1)
+
+
+def test_importance_has_a_row_per_feature(spark, sf0001):
+    rows = credit.credit_feature_importance(spark, sf0001, trees=5).orderBy("position").collect()
+    width = len(credit.credit_feature_vectors(spark, sf0001).first()["features"])
+    assert [r["position"] for r in rows] == list(range(width))
+    assert [(r["column"], r["level"]) for r in rows[:4]] == [("f1", None), ("f2", None), ("f5", None), ("f6", None)]
+    assert sum(r["importance"] for r in rows) == pytest.approx(1)

@@ -169,3 +169,35 @@ def test_approximate_neighbors_recall(spark, sf001):
         assert r["neighbor_id"] != r["image_id"]
         true = np.linalg.norm(x[pos[r["image_id"]]] - x[pos[r["neighbor_id"]]])
         assert r["distance"] == pytest.approx(true, abs=1e-9)
+
+
+def test_cluster_profiles_match_numpy(spark, sf001):
+    ids, x = _valid(sf001)
+    lab, centres, _ = _brute_kmeans(x, x[:8].copy())
+    rows = {r["cluster"]: r for r in im.image_cluster_profiles(spark, sf001).collect()}
+    assert sorted(rows) == list(range(8))
+    for c, r in rows.items():
+        own = np.flatnonzero(lab == c)
+        corr = _z(x[own]) @ _z(centres[c:c + 1])[0]
+        best = np.lexsort((ids[own], -np.round(corr, 9)))[:5]
+        assert r["size"] == len(own) and np.allclose(r["mean_image"], centres[c], atol=1e-9)
+        assert r["top_images"] == ids[own][best].tolist() and np.allclose(r["top_corr"], corr[best], atol=1e-9)
+
+
+def test_clusterings_by_metric(spark, sf001, tmp_path):
+    ids, x = _valid(sf001)
+    rows = {r["metric"]: r for r in im.image_clustering_by_metric(spark, sf001, output=str(tmp_path / "out")).collect()}
+    placed = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert len(placed) == 3 * len(ids)
+    sse = {r["cluster"]: r["sse"] for r in im.image_cluster_sse(spark, sf001).collect()}[-1]
+    assert rows["correlation"]["sse"] == pytest.approx(sse, rel=1e-9)
+    for metric, r in rows.items():
+        found = {p["image_id"]: p["cluster"] for p in placed if p["metric"] == metric}
+        lab = np.array([found[i] for i in ids])
+        means = {c: x[lab == c].mean(axis=0) for c in set(lab.tolist())}
+        assert r["clusters"] == len(means)
+        assert r["sse"] == pytest.approx(sum(((x[lab == c] - m) ** 2).sum() for c, m in means.items()), rel=1e-6)
+        assert r["silhouette"] == pytest.approx(_brute_silhouette(x, lab), abs=1e-9)
+        if metric == "euclidean":
+            apart = {c: ((x - m) ** 2).sum(axis=1) for c, m in means.items()}
+            assert all(apart[c][i] <= min(d[i] for d in apart.values()) + 1e-9 for i, c in enumerate(lab.tolist()))

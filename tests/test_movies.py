@@ -100,3 +100,21 @@ def test_holdout_uses_a_quarter_of_all_pairs(spark, sf0001, ratings):
     row = movies.recommender_holdout_rmse(spark, sf0001).first()
     assert row["pairs"] == round(0.25 * int(mean.notna().sum().sum()))
     assert 0 < row["rmse"] < 2.5 and row["rmse_constant"] > 0
+
+
+def test_recommendations_match_plain_arrays(spark, sf0001, ratings):
+    mean, _ = ratings
+    near = movies.user_cosine_neighbors(spark, sf0001, 12).toPandas()
+    expected = {}
+    for user, part in near.groupby("user_id"):
+        rated = mean.loc[part["neighbor_id"]].to_numpy()
+        weight = np.where(np.isnan(rated), 0, part["similarity"].to_numpy()[:, None])
+        raters, den = (~np.isnan(rated)).sum(axis=0), weight.sum(axis=0)
+        fits = (raters >= 3) & (np.round(den, 9) != 0) & mean.loc[user].isna().to_numpy()
+        score = np.clip((weight * np.nan_to_num(rated)).sum(axis=0)[fits] / den[fits], 0, 5)
+        ids = mean.columns.to_numpy()[fits]
+        for rank, at in enumerate(np.lexsort((ids, -raters[fits], -np.round(score, 9)))[:10], 1):
+            expected[user, rank] = (ids[at], round(score[at], 6), raters[fits][at])
+    got = movies.movie_recommendations(spark, sf0001, min_raters=3, n_neighbors=12).collect()
+    assert {(r["user_id"], r["rank"]): (r["movie_id"], round(r["score"], 6), r["raters"]) for r in got} == expected
+    assert expected
