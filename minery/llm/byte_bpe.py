@@ -26,7 +26,7 @@ from minery.llm.tables import append_columns
 
 # The published split pattern of this family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 1 << 17  # pieces that a task keeps the ids of
+REMEMBERED = 1 << 18  # pieces of one generation that a task keeps the ids of
 LONGEST_KEPT = 64  # characters; longer pieces hardly come again
 
 
@@ -100,6 +100,7 @@ class ByteBpe:
         self._lengths = np.array([len(b) for b in self._bytes], np.int64)
         self._split = regex.compile(self._pattern)
         self._pieces: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._model = Tokenizer.from_str(self._spec)
 
     def encode(self, text: str) -> np.ndarray:
@@ -107,9 +108,15 @@ class ByteBpe:
         self._ready()
         pieces = self._split.findall(text)
         if len(self._pieces) > REMEMBERED:
-            self._pieces = {}
-        known = self._pieces
-        fresh = list(set(pieces).difference(known))
+            # Pieces still in use come over from the older generation one by one; the others go with it.
+            self._pieces, self._older = {}, self._pieces
+        known, older = self._pieces, self._older
+        fresh = set(pieces).difference(known)
+        if older:
+            again = [piece for piece in fresh if piece in older]
+            known.update(zip(again, map(older.__getitem__, again)))
+            fresh.difference_update(again)
+        fresh = list(fresh)
         long_ones = []
         if fresh:
             coded = self._model.encode(fresh, is_pretokenized=True, add_special_tokens=False)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import math
 import os
+import pickle
 import re
 from collections import Counter
 
@@ -68,6 +69,13 @@ def test_tokens_match_another_encoder_and_decode_back(docs, codec):
             assert other.decode_single_token_bytes(token) in text[start:end].encode()
 
 
+def test_forgotten_pieces_change_no_ids(codec, rows, monkeypatch):
+    want = [codec.encode(r[1] or "").tolist() for r in rows]
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 20)
+    fresh = pickle.loads(pickle.dumps(codec))
+    assert [fresh.encode(r[1] or "").tolist() for r in rows] == want
+
+
 def test_a_character_split_between_runs_comes_once(codec):
     ids = codec.encode("a\U0001F600\U0001F9FFb")
     assert len(ids) > 4
