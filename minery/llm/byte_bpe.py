@@ -14,7 +14,6 @@ import codecs
 import json
 import os
 from collections.abc import Iterable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -78,8 +77,11 @@ class ByteBpe:
             pairs = [line.split() for line in lines if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in pairs}, pattern)
 
-    def __reduce__(self) -> tuple:
-        return _of_process, (self._spec, self._pattern)
+    def __getstate__(self) -> tuple[str, str]:
+        return self._spec, self._pattern
+
+    def __setstate__(self, state: tuple[str, str]) -> None:
+        self._start(*state)
 
     def _start(self, spec: str, pattern: str) -> None:
         self._spec, self._pattern = spec, pattern
@@ -158,14 +160,6 @@ class ByteBpe:
             yield rest
 
 
-@lru_cache(maxsize=2)
-def _of_process(spec: str, pattern: str) -> ByteBpe:
-    """The vocabulary that all tasks of one worker process share, with the pieces it remembers."""
-    codec = ByteBpe.__new__(ByteBpe)
-    codec._start(spec, pattern)
-    return codec
-
-
 def encode_texts(docs: DataFrame, codec: ByteBpe, text: str = "text", offsets: bool = True) -> DataFrame:
     """Add ``ids``, ``intact`` and, with ``offsets``, the character offsets ``starts`` and ``ends`` of the tokens.
 
