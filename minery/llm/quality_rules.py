@@ -1,12 +1,13 @@
 """Quality rules whose cutoffs come with a guarantee.
 
-A rule rejects documents whose score is above a cutoff. How strict may it be?
-Labelled documents answer: half of them propose cutoffs, the other half, held
-out, test them. A cutoff is used only if an exact binomial bound shows that the
-rule rejects at most a small share of good documents in the stratum. The error
-allowed for all tests together is divided among them, so that with the stated
-confidence every stratum keeps its promise. Without enough labels nothing is
-rejected.
+A rule rejects documents whose score is above a cutoff. How strict may the rules
+be? Labelled documents answer: half of them propose sets of cutoffs, one for each
+rule, and the other half, held out, test them. A set is used only if an exact
+binomial bound shows that its rules together reject at most a small share of good
+documents in the stratum. The sets of a stratum grow looser step by step, and a
+looser set never rejects more, so testing several costs no confidence. The error
+allowed is divided among the strata alone, so that with the stated confidence
+every stratum keeps its promise. Without enough labels nothing is rejected.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ RULES = {
     "capitals": "n_capitals / greatest(word_chars, 1)",
     "repeats": "n_repeat_words / greatest(n_words, 1)",
 }
-PROPOSED = (0.995, 0.999, 1.0)  # quantiles of good documents' scores that become cutoffs
+# Sets of cutoffs, strictest first: a quantile of good documents' scores, and its multiple.
+PROPOSED = ((0.995, 1.0), (0.999, 1.0), (1.0, 1.0), (1.0, 1.5), (1.0, 2.0), (1.0, 3.0))
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -76,28 +78,35 @@ def binomial_tail(k: Column, n: Column, p: Column) -> Column:
 
 
 def certified_cutoffs(labelled: DataFrame, rules: dict[str, str], max_loss: float = 0.05, error: float = 0.05) -> DataFrame:
-    """The strictest safe cutoff per ``stratum`` and ``rule``.
+    """The cutoff per ``stratum`` and ``rule`` of the strictest safe set.
 
-    ``labelled`` has ``doc_id``, ``stratum``, ``good`` and the measures. All rules
-    together reject at most ``max_loss`` of a stratum's good documents, in every
-    stratum at once, with confidence ``1 - error``. Pairs without a safe cutoff have no row.
+    ``labelled`` has ``doc_id``, ``stratum``, ``good`` and the measures; scores are
+    never negative. All rules together reject at most ``max_loss`` of a stratum's good
+    documents, in every stratum at once, with confidence ``1 - error``. Strata without
+    a safe set have no row.
     """
-    scores = F.array(*[F.struct(F.lit(name).alias("rule"), F.expr(score).cast("double").alias("score")) for name, score in rules.items()])
+    scores = F.array(*[F.expr(score).cast("double") for score in rules.values()])
     good = materialize(
         labelled.where("good").select("stratum", (F.pmod(F.xxhash64(F.lit("half"), F.col("doc_id")), F.lit(2)) == 0).alias("proposes"),
-                                      F.explode(scores).alias("s")).select("stratum", "proposes", "s.*"), "good-scores")
-    cutoffs = (good.where("proposes").groupBy("stratum", "rule")
-               .agg(F.array_distinct(F.percentile_approx("score", list(PROPOSED), 10000)).alias("proposed"))
-               .select("stratum", "rule", F.explode("proposed").alias("cutoff")))
-    counted = (good.where("NOT proposes").groupBy("stratum", "rule", "score").agg(F.count(F.lit(1)).alias("n"))
-               .join(F.broadcast(cutoffs), ["stratum", "rule"]).groupBy("stratum", "rule", "cutoff")
-               .agg(F.sum("n").alias("n"), F.coalesce(F.sum(F.when(F.col("score") > F.col("cutoff"), F.col("n"))), F.lit(0)).alias("lost")))
-    limit = F.lit(max_loss / len(rules))
-    tests = F.count(F.lit(1)).over(Window.partitionBy())
+                                      scores.alias("scores")), "good-scores")
+    quantiles = F.array(*[F.percentile_approx(F.col("scores")[i], [q for q, _ in PROPOSED], 10000) for i in range(len(rules))])
+    sets = F.array(*[F.array(*[F.col("quantiles")[i][step] * times for i in range(len(rules))])
+                     for step, (_, times) in enumerate(PROPOSED)])
+    proposed = good.where("proposes").groupBy("stratum").agg(quantiles.alias("quantiles")).select("stratum", sets.alias("sets"))
+    rejected = F.exists(F.zip_with("scores", "cutoffs", lambda score, cutoff: score > cutoff), lambda above: above)
+    counted = (good.where("NOT proposes").join(F.broadcast(proposed), "stratum")
+               .select("stratum", "scores", F.posexplode("sets").alias("step", "cutoffs"))
+               .groupBy("stratum", "step", "cutoffs").agg(F.count(F.lit(1)).alias("n"), F.count_if(rejected).alias("lost")))
+    limit = F.lit(max_loss)
+    # A stratum too small to pass even without a loss can't break the promise, so it takes no share of the error.
+    able = (F.col("step") == 0) & (F.pow(1 - limit, F.col("n")) <= error)
+    tested = counted.withColumn("tests", F.count_if(able).over(Window.partitionBy()))
     # More losses than the limit expects can't pass, so their sums are not worth taking.
-    tested = counted.withColumn("tests", tests).where(F.col("lost") <= F.col("n") * limit)
-    return (tested.where(binomial_tail(F.col("lost"), F.col("n"), limit) <= error / F.col("tests"))
-            .groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff")))
+    safe = tested.where(F.col("lost") <= F.col("n") * limit).where(
+        binomial_tail(F.col("lost"), F.col("n"), limit) <= error / F.greatest("tests", F.lit(1)))
+    names = F.array(*[F.lit(name) for name in rules])
+    return (safe.groupBy("stratum").agg(F.min_by("cutoffs", "step").alias("cutoffs"))
+            .select("stratum", F.explode(F.map_from_arrays(names, "cutoffs")).alias("rule", "cutoff")))
 
 
 def apply_rules(measured: DataFrame, cutoffs: DataFrame, rules: dict[str, str]) -> DataFrame:

@@ -116,6 +116,19 @@ def test_certified_rules_drop_junk_and_keep_good_documents(spark):
     assert all(r.kept for r in unlabelled if r.doc_id != 9000)
 
 
+def test_a_few_hundred_labels_certify_a_language(spark):
+    # Made-up measures: junk is full of symbols; "rare" has too few labels for any promise.
+    row = lambda i, lang, good: (i, lang, good, 100, 500, 0 if good else 90, 5 + i % 10, i % 7)
+    sizes = {"en": 3000, "fr": 320, "es": 280, "rare": 40}
+    measured = spark.createDataFrame([row(k * 10000 + i, lang, i % 8 != 0) for k, (lang, n) in enumerate(sizes.items()) for i in range(n)],
+                                     "doc_id long, stratum string, good boolean, n_words long, word_chars long, n_symbols long, "
+                                     "n_capitals long, n_repeat_words long")
+    cutoffs = quality_rules.certified_cutoffs(measured, quality_rules.RULES)
+    judged = quality_rules.apply_rules(measured, cutoffs, quality_rules.RULES).collect()
+    rejected = Counter((r.stratum, r.good) for r in judged if r.broken)
+    assert rejected == {(lang, False): sizes[lang] // 8 for lang in ("en", "fr", "es")}
+
+
 def test_signatures_follow_the_text(docs, no_docs):
     anchors = spot_signatures.common_words()
     signed = spot_signatures.with_signatures(docs, "text", "signs", anchors).collect()
