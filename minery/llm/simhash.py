@@ -6,10 +6,10 @@ of the text's word shingles. Texts whose fingerprints differ in at most
 
 Comparing everything with everything is avoided twice. Fingerprints are dealt
 into shards by every pair of ``radius + 2`` bit bands: ``radius`` differing bits
-leave at least two bands untouched, so each link lies in some shard. A shard's
-BK-tree then travels to the task that searches it; children hang below their
-parent by Hamming distance, and a search follows only edges within the radius
-of its own distance. Subtrees that already belong to the searcher's component
+leave at least two bands untouched, so each link lies in some shard. The task
+that gets a shard builds its BK-tree and searches it there; children hang below
+their parent by Hamming distance, and a search follows only edges within the
+radius of its own distance. Subtrees that already belong to the searcher's component
 are passed over, so a large family of near copies costs little more than a pass.
 """
 
