@@ -3,15 +3,13 @@
 A common word (an article, preposition or the like) that stands before a content
 word is an anchor. It and the next content words, common ones between them left
 out, form one signature. Menus and lists have few anchors, running text has many,
-so the set of signatures follows what a document says. Two sets are compared by
-their Jaccard similarity; lengths alone show that most pairs cannot be similar,
-so sets are put into partitions by length and distant partitions are not compared.
+so the set of signatures follows what a document says. The two sets of a given pair
+are compared by their Jaccard similarity, unless their lengths alone show that they
+cannot be similar.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,20 +55,14 @@ def fingerprint(signatures: Column) -> Column:
     return F.concat(F.size(signatures).cast("string"), F.lit("-"), part(signatures), part(F.lit("set"), signatures))
 
 
-def length_partition(signatures: Column, min_likeness: float) -> Column:
-    """Sets whose partitions are two or more apart are less alike than ``min_likeness``."""
-    return F.floor(F.log(F.greatest(F.size(signatures), F.lit(1)).cast("double")) / -math.log(min_likeness)).cast("int")
-
-
 def likeness(a: Column, b: Column, min_likeness: float = 0.05) -> Column:
     """Jaccard similarity of two signature sets, 0 where lengths keep it under ``min_likeness``.
 
     Two empty sets are alike; an empty set is unlike any other.
     """
-    near = F.abs(length_partition(a, min_likeness) - length_partition(b, min_likeness)) <= 1
     possible = F.least(F.size(a), F.size(b)) >= min_likeness * F.greatest(F.size(a), F.size(b))
     shared = F.size(F.array_intersect(a, b))
-    return (F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).when(~near | ~possible, 0.0)
+    return (F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).when(~possible, 0.0)
             .otherwise(shared / (F.size(a) + F.size(b) - shared)))
 
 
