@@ -23,6 +23,10 @@ from minery.llm.tables import ascii_lower, materialize
 AUTHORITY = r"://([^/?#]*)([^?#]*)"
 # Query parameters that name where a visitor came from, not what is shown.
 TRACKING = r"(?i)(?<=[?&])(?:utm_[a-z]+|ref|gclid|fbclid)=[^&]*&?"
+# The value of an html attribute, quoted or not.
+VALUE = r"""\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|(?<!["'])[^\s"'>]+)"""
+# Characters of links that pages write as entities; & comes last, so nothing is decoded twice.
+ENTITIES = {"/": "sol", ":": "colon", "?": "quest", "=": "equals", "'": "apos", "&": "amp"}
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -55,18 +59,25 @@ def address(url: Column) -> Column:
 def declared_targets(url: Column, html: Column) -> Column:
     """The urls that a page names as its canonical form or refreshes to, relative ones resolved."""
     tag = F.regexp_extract(html, r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0)
-    canonical = F.regexp_extract(tag, r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
-    refresh = F.regexp_extract(html, r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*?\burl\s*=\s*["']?([^"'>]+)""", 1)
+    canonical = F.regexp_extract(tag, r"(?i)\bhref" + VALUE, 1)
+    # Attributes come in any order; a refresh without url only reloads the page.
+    meta = F.regexp_extract(html, r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)(?=[^>]*\burl\s*=)[^>]*""", 0)
+    refresh = F.regexp_extract(F.regexp_extract(meta, r"(?i)\bcontent" + VALUE, 1), r"""(?i)\burl\s*=\s*["']?([^"']+)""", 1)
     site = F.regexp_extract(url, r"^(.*?://[^/?#]*)", 1)
     folder = F.regexp_extract(url, r"^(.*?://[^/?#]*[^?#]*/)", 1)
 
+    def decode(link: Column) -> Column:
+        for char, name in ENTITIES.items():
+            link = F.regexp_replace(link, f"&(?:{name}|#0*{ord(char)}|#[xX]0*(?i:{ord(char):x}));", char)
+        return link
+
     def resolve(link: Column) -> Column:
         link = F.btrim(link)
         return (F.when(link == "", None).when(link.contains("://"), link).when(link.startswith("//"), F.concat(F.lit("http:"), link))
                 .when(link.startswith("/"), F.concat(site, link))
                 .otherwise(F.concat(F.when(folder == "", F.concat(site, F.lit("/"))).otherwise(folder), link)))
 
-    return F.array_compact(F.array(resolve(canonical), resolve(refresh)))
+    return F.array_compact(F.transform(F.array(decode(canonical), decode(refresh)), resolve))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str = "page_id", url: str = "url",

@@ -33,6 +33,26 @@ def test_verdicts_spread_over_aliases(spark):
         10: ("other.net", "/sub/page", None, "block"), 11: ("free.net", "/", None, "allow"), 12: ("org.net", "/a", None, "allow")}
 
 
+def test_declared_targets_however_they_are_written(spark):
+    # Invented pages.
+    cases = [('<meta content="0;url=http://b.net/x?a=1&amp;b=2" http-equiv="refresh">', ["http://b.net/x?a=1&b=2"]),
+             ("<META content='5; URL=\"/to\"' http-equiv=Refresh />", ["http://a.net/to"]),
+             ("<meta content=0;url=//b.net/y http-equiv=refresh>", ["http://b.net/y"]),
+             ('<meta http-equiv="refresh" content="30"><meta http-equiv="refresh" content="0; url=next">', ["http://a.net/d/next"]),
+             ('<link href="http:&#x2F;&#47;b.net/?q=it&#39;s&#38;amp;" rel="canonical">', ["http://b.net/?q=it's&amp;"]),
+             ('<meta name="description" content="url=http://b.net/"><meta http-equiv="refresh" content="30">', []), (None, [])]
+    df = spark.createDataFrame([(html,) for html, _ in cases], "html string")
+    found = df.select(url_filters.declared_targets(F.lit("http://a.net/d/page"), F.col("html"))).collect()
+    assert [r[0] or [] for r in found] == [targets for _, targets in cases]
+
+
+def test_a_block_reaches_redirects_with_content_first(spark):
+    pages = [(1, "http://new.net/", '<meta content="0; url=http://mid.net/?a=1&amp;b=2" http-equiv="refresh">'),
+             (2, "http://mid.net/?a=1&b=2", '<link rel="canonical" href="http://bad.com/p">'), (3, "http://mid.net/?a=1", "")]  # invented urls
+    got = url_filters.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), RULES).collect()
+    assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "block", 3: "allow"}
+
+
 def test_secrets_known_and_random(spark):
     # All keys and passwords here are random and belong to nothing.
     rng = random.Random(1)
