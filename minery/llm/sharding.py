@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from minery.llm.tables import materialize
 from minery.session import scratch_path
 
 BUCKET_BYTES = 64 << 20
@@ -49,6 +50,44 @@ def shard_of(key: Column, n_shards: int) -> Column:
     return place(key)
 
 
+def number_copies(rows: DataFrame, same: str, size: str, max_bytes: int) -> DataFrame:
+    """Add ``_copy``: it numbers rows equal in ``same`` that weigh over ``max_bytes`` together from 0, and is 0 for others.
+
+    Copies are counted per written part, so no task has to see all of them.
+    """
+    crowds = materialize(rows.groupBy(same).agg(F.sum(size).alias("_bytes")).where(F.col("_bytes") > max_bytes).select(same), "crowds")
+    if crowds.isEmpty():
+        return rows.withColumn("_copy", F.lit(0).cast("long"))
+    # At most one crowd per ``max_bytes`` of text, so always small enough to broadcast.
+    alone = rows.join(F.broadcast(crowds), same, "left_anti").withColumn("_copy", F.lit(0).cast("long"))
+    copies = materialize(rows.join(F.broadcast(crowds), same, "left_semi").withColumn("_part", F.spark_partition_id()), "copies")
+    earlier = Window.partitionBy(same).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (copies.groupBy(same, "_part").agg(F.count(F.lit(1)).alias("_n"))
+              .select(same, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")))
+    within = F.row_number().over(Window.partitionBy(same, "_part").orderBy(size))
+    numbered = (copies.withColumn("_within", within).join(starts, [same, "_part"])
+                .withColumn("_copy", F.col("_start") + F.col("_within") - 1))
+    return alone.unionByName(numbered.select(*alone.columns))
+
+
+def scatter(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text: str = "text", seed: int = 3,
+            bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """Add ``size``, ``shard``, ``grown_shard``, ``_key`` and ``_bucket``; a bucket of a shard holds about ``bucket_bytes`` at most.
+
+    Equal rows share a shard, but many of them are dealt over all its buckets.
+    """
+    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + RECORD_BYTES
+    key = F.when(F.col(id_col).isNotNull(), F.xxhash64(F.lit(seed), F.col(id_col))).otherwise(F.xxhash64(F.lit(seed), F.col(text)))
+    own = ("size", "shard", "grown_shard", "slot", "_key", "_same", "_copy", "_part", "_bucket", "_first")
+    rows = (docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in own], size.alias("size"), key.alias("_key"),
+                        F.xxhash64(F.lit(~seed), F.col(id_col), F.col(text)).alias("_same"))
+            .withColumns({"shard": shard_of(F.col("_key"), n_shards), "grown_shard": shard_of(F.col("_key"), n_shards + 1)}))
+    weights = dict(rows.groupBy("shard").agg(F.sum("size")).collect())
+    n_buckets = F.array(*[F.lit(max(1, -(-weights.get(shard, 0) // bucket_bytes))) for shard in range(n_shards)])
+    bucket = F.pmod(F.xxhash64("_same", "_copy"), F.element_at(n_buckets, F.col("shard") + 1)).cast("int")
+    return number_copies(rows, "_same", "size", bucket_bytes // 16).withColumn("_bucket", bucket).drop("_same", "_copy")
+
+
 def shuffle_into_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text: str = "text", seed: int = 3,
                         bucket_bytes: int = BUCKET_BYTES, path: str | None = None) -> DataFrame:
     """Write ``docs`` in random order as one folder per shard under ``path``, and read them back.
@@ -59,15 +98,7 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id",
     row without id is placed by its text. ``path`` defaults to a new folder beside
     the checkpoints.
     """
-    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + RECORD_BYTES
-    key = F.when(F.col(id_col).isNotNull(), F.xxhash64(F.lit(seed), F.col(id_col))).otherwise(F.xxhash64(F.lit(seed), F.col(text)))
-    total = docs.agg(F.sum(size)).first()[0] or 0
-    n_buckets = max(1, -(-total // (n_shards * bucket_bytes)))
-    bucket = F.pmod(F.xxhash64(F.lit(~seed), F.col(id_col), F.col(text)), F.lit(n_buckets)).cast("int")
-    own = ("size", "shard", "grown_shard", "slot", "_key", "_bucket", "_first")
-    scattered = (docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in own], size.alias("size"),
-                             key.alias("_key"), bucket.alias("_bucket"))
-                 .withColumns({"shard": shard_of(F.col("_key"), n_shards), "grown_shard": shard_of(F.col("_key"), n_shards + 1)}))
+    scattered = scatter(docs, n_shards, id_col, text, seed, bucket_bytes)
 
     # One row per bucket, that is, per ``bucket_bytes`` of text.
     before = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -123,5 +123,18 @@ def test_shards_hold_every_row_once(docs, rows, bucket_bytes):
     assert place(read()) == place(got)
 
 
+def test_equal_rows_fill_no_bucket_alone(spark):
+    # A third of the rows are one row repeated, another part has no id and one text.
+    rows = [(7, "again " * 10) if i % 3 == 0 else (None, "no id " * 10) if i % 3 == 1 and i < 900 else (i, f"text {i} " * 6) for i in range(3000)]
+    repeated = spark.createDataFrame(rows, "doc_id long, text string")
+    dealt = [sharding.scatter(repeated.repartition(n), 4, bucket_bytes=4000).groupBy("shard", "_bucket", "doc_id", "text")
+             .agg(F.count("*").alias("n"), F.sum("size").alias("bytes")).collect() for n in (3, 5)]
+    sizes = Counter()
+    for r in dealt[0]:
+        sizes[r.shard, r._bucket] += r.bytes
+    assert max(sizes.values()) < 2 * 4000 and sum(r.n for r in dealt[0]) == len(rows)
+    assert {tuple(r) for r in dealt[0]} == {tuple(r) for r in dealt[1]}  # wherever rows came from
+
+
 def test_no_rows_make_no_shards(no_docs):
     assert sharding.shuffle_into_shards(no_docs, 4).count() == 0
