@@ -20,10 +20,14 @@ Scale notes
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import mul
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from minery.operators.sampling import frequent_counts
 from minery.session import cut_lineage
 
 
@@ -41,9 +45,16 @@ def count_baskets(lines: DataFrame, basket_col: str = "order_id") -> int:
 
 
 def item_support(baskets: DataFrame, n_baskets: int, item: str = "item",
-                 orders: str = "orders", support: str = "support") -> DataFrame:
-    """Baskets holding each item and its share of all ``n_baskets`` baskets."""
-    return (baskets.groupBy(item).agg(F.count(F.lit(1)).alias(orders))
+                 orders: str = "orders", support: str = "support", eps: float | None = None) -> DataFrame:
+    """Baskets holding each item and its share of all ``n_baskets`` baskets.
+
+    With ``eps``, shares come from a summary and are at most ``eps`` too low.
+    """
+    if eps is None:
+        counted = baskets.groupBy(item).agg(F.count(F.lit(1)).alias(orders))
+    else:
+        counted = frequent_counts(baskets, [item], baskets.count(), eps * n_baskets, orders)
+    return (counted
             .withColumn(support, F.col(orders) / F.lit(float(n_baskets))))
 
 
@@ -76,9 +87,9 @@ def support_histogram(supports: DataFrame, bins: int = 100, support: str = "supp
 
 
 def frequent_items(baskets: DataFrame, n_baskets: int, min_support: float,
-                   item: str = "item") -> DataFrame:
+                   item: str = "item", eps: float | None = None) -> DataFrame:
     """Items whose support reaches ``min_support``; at most ``mean basket size / min_support`` rows."""
-    sup = item_support(baskets, n_baskets, item=item)
+    sup = item_support(baskets, n_baskets, item=item, eps=eps)
     return sup.where(F.col("support") >= F.lit(min_support))
 
 
@@ -139,14 +150,15 @@ def _apriori_candidates(frequent: DataFrame, size: int) -> DataFrame:
 
 def frequent_itemsets(baskets: DataFrame, n_baskets: int, min_support: float,
                       max_length: int = 3, min_size: int = 1,
-                      basket: str = "basket", item: str = "item") -> DataFrame:
+                      basket: str = "basket", item: str = "item", eps: float | None = None) -> DataFrame:
     """Itemsets of ``min_size..max_length`` distinct items with support >= ``min_support``.
 
     Returns ``items array`` (ascending), ``size int``, ``orders bigint``,
     ``support double``. The denominator is ``n_baskets``, counted before pruning.
+    With ``eps``, supports come from summaries and are at most ``eps`` too low.
     """
     n = float(n_baskets)
-    level1 = frequent_items(baskets, n_baskets, min_support, item=item)
+    level1 = frequent_items(baskets, n_baskets, min_support, item=item, eps=eps)
     results = []
     if min_size <= 1:
         results.append(level1.select(F.array(F.col(item)).alias("items"), F.lit(1).alias("size"),
@@ -163,7 +175,13 @@ def frequent_itemsets(baskets: DataFrame, n_baskets: int, min_support: float,
                 combos = combos.join(_apriori_candidates(previous, size),
                                      [f"i{j}" for j in range(1, size + 1)], "left_semi")
             cols = [f"i{j}" for j in range(1, size + 1)]
-            counted = cut_lineage(combos.groupBy(*cols).agg(F.count(F.lit(1)).alias("orders"))
+            if eps is None:
+                orders = combos.groupBy(*cols).agg(F.count(F.lit(1)).alias("orders"))
+            else:
+                # All combinations of a basket's items, of which pruning leaves fewer.
+                ways = reduce(mul, [(F.size("items") - j) / (j + 1) for j in range(size)])
+                orders = frequent_counts(combos, cols, arrays.agg(F.sum(ways)).first()[0] or 0, eps * n)
+            counted = cut_lineage(orders
                                   .withColumn("support", F.col("orders") / F.lit(n))
                                   .where(F.col("support") >= F.lit(min_support)))
             if size >= min_size:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minery.operators import baskets as bk
-from minery.operators.sampling import keep, keep_rate
+from minery.operators.sampling import frequent_counts
 from minery.session import scratch_path
 from minery.sources.tables import read_table
 from minery.sources.writers import write_table
@@ -167,36 +167,22 @@ def _level_rules(spark: SparkSession, data_dir: str, level: str, min_support: fl
 
 
 def approx_product_support(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT,
-                           eps: float = 0.0005, seed: int = 42) -> DataFrame:
-    """Estimated support of products at or above ``min_support``, each within ``eps``.
+                           eps: float = 0.0005) -> DataFrame:
+    """Estimated support of products at or above ``min_support``, never too high and at most ``eps`` too low.
 
-    Orders are kept by a seeded hash at the rate the error bound needs; the
-    estimate is the share among kept orders. Inputs too small for sampling to
-    pay use every order and are exact.
+    Every order is read; the counts come from mergeable summaries whose size follows from ``eps``.
     """
-    lines = _lines(spark, data_dir)
-    n = bk.count_baskets(lines)
-    # One estimate per product; products are bounded by the number of lines.
-    rate = keep_rate(n, eps, quantities=max(n, 1))
-    kept = lines.where(keep("order_id", rate, seed))
-    baskets = bk.distinct_baskets(kept)
-    n_kept = n if rate >= 1.0 else bk.count_baskets(kept)
-    sup = bk.item_support(baskets, n_kept)
-    return sup.where(F.col("support") >= F.lit(min_support)).select(
-        F.col("item").alias("product_id"), "support")
+    baskets, n = _baskets(spark, data_dir)
+    counts = frequent_counts(baskets, ["item"], _lines(spark, data_dir).count(), eps * n)
+    support = F.col("orders") / F.lit(float(n))
+    return counts.select(F.col("item").alias("product_id"), support.alias("support")).where(F.col("support") >= F.lit(min_support))
 
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT,
-                             max_length: int = MAX_LENGTH, eps: float = 0.0005,
-                             seed: int = 42) -> DataFrame:
-    """Frequent product pairs and triples from a hash sample of orders sized for ``eps``."""
-    lines = _lines(spark, data_dir)
-    n = bk.count_baskets(lines)
-    rate = keep_rate(n, eps, quantities=max(n, 1) * 10)
-    kept = lines.where(keep("order_id", rate, seed))
-    baskets = bk.distinct_baskets(kept)
-    n_kept = n if rate >= 1.0 else bk.count_baskets(kept)
-    sets = bk.frequent_itemsets(baskets, n_kept, min_support, max_length=max_length, min_size=2)
+                             max_length: int = MAX_LENGTH, eps: float = 0.0005) -> DataFrame:
+    """Frequent product pairs and triples with estimated supports, never too high and at most ``eps`` too low."""
+    baskets, n = _baskets(spark, data_dir)
+    sets = bk.frequent_itemsets(baskets, n, min_support, max_length=max_length, min_size=2, eps=eps)
     return sets.select("items", "size", "support")
 
 
