@@ -7,13 +7,14 @@ hashes) that stand for the full output.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minery.llm import (byte_bpe, language_id, line_dedup, mixing, quality_rules, secret_scan, sharding, simhash,
-                        spot_signatures, url_filters)
+                        spot_signatures, toxicity, url_filters, vector_codes)
 from minery.llm.tables import materialize
 from minery.sources.tables import read_table
 
@@ -118,3 +119,29 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = simhash.near_duplicate_groups(docs, shingle_words=4, radius=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def vector_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of every finite vector in ``embeddings``, its error, and the error of all vectors with its label."""
+    rows = read_table(spark, data_dir, "embeddings").where(vector_codes.is_whole(F.col("embedding")))
+    books = vector_codes.fit(rows, "vec_id", "embedding")
+    if books is None:
+        empty = F.lit(0).cast("long")
+        return rows.select("vec_id", F.lit("").alias("code"), empty.alias("error"), empty.alias("label_error"),
+                           F.lit("").alias("codebooks_sha256"))
+    numbers = hashlib.sha256(",".join(str(n) for n in books.entries.reshape(-1).tolist()).encode()).hexdigest()
+    coded = materialize(vector_codes.encode(rows, "embedding", books).select("vec_id", "label", "code", "error"), "codes")
+    totals = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(numbers).alias("codebooks_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; labels of a fifth of the documents are held out from training."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    learnt = labels.where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    model = toxicity.fit(docs.select("doc_id", "text").join(learnt, "doc_id"))
+    scored = toxicity.score_texts(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
