@@ -140,8 +140,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; labels of a fifth of the documents are held out from training."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    learnt = labels.where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(learnt, "doc_id"))
+    model = toxicity.fit(docs, labels.where(~held_out))
     scored = toxicity.score_texts(docs.select("doc_id", "text", held_out.alias("held_out")), model)
     return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

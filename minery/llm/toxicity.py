@@ -79,18 +79,20 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
 
-def sample_labelled(labelled: DataFrame, key: str, label: str, max_texts: int) -> DataFrame:
-    """At most ``max_texts`` rows with label 1 and as many with label 0, by hash of ``key``."""
+def sample_labels(labels: DataFrame, key: str, label: str, max_texts: int) -> DataFrame:
+    """At most ``max_texts`` keys with label 1 and as many with label 0, by a hash of the key."""
     draw = F.xxhash64(F.col(key).cast("string"), F.lit("toxicity"))
-    rows = labelled.where(F.col(label).isin(0, 1)).withColumn("_draw", draw)
-    pick = lambda value: rows.where(F.col(label) == value).orderBy("_draw", key).limit(max_texts)
+    rows = labels.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label"), draw.alias("_draw"))
+    pick = lambda value: rows.where(F.col("_label") == value).distinct().orderBy("_draw", "_key").limit(max_texts)
     return pick(0).unionByName(pick(1))
 
 
-def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", max_texts: int = 2000,
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", max_texts: int = 2000,
         steps: int = 200, batch: int = 128, toxic_weight: float = 0.35, seed: int = 1) -> ToxicityModel:
-    """Train on a bounded sample of rows with label 0 or 1 (other labels are left out).
+    """Train on the texts of a bounded sample of ``labels`` that are 0 or 1 (others are left out).
 
+    Only the sampled keys, a few thousand at most, meet the texts. Of rows of
+    ``docs`` with one key, one counts.
     Without a text of either class, the model gives every text the same score:
     0 without toxic texts, else 1; 0.5 without any text.
     """
@@ -105,15 +107,17 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str
                     [pa.array([draw]), pa.array([value], pa.int32()), pa.array([seen.astype(np.uint16).tobytes()]),
                      pa.array([counts[seen].astype(np.float32).tobytes()])], names=["draw", "label", "buckets", "counts"])
 
-    sample = sample_labelled(labelled.select(key, text, label), key, label, max_texts)
-    found = sample.select("_draw", F.col(label).cast("int"), text).mapInArrow(
-        bags, "draw long, label int, buckets binary, counts binary").toArrow().sort_by([("draw", "ascending")])
-    labels = found.column("label").to_numpy().astype(int)
-    if len(set(labels)) < 2:
-        return ToxicityModel(np.zeros(BUCKETS), 0.0 if not len(labels) else (1000.0 if labels[0] else -1000.0))
+    sample = sample_labels(labels, key, label, max_texts)
+    learnt = docs.select(key, text).join(F.broadcast(sample), F.col(key) == F.col("_key"))
+    found = (learnt.select("_draw", "_label", text).mapInArrow(bags, "draw long, label int, buckets binary, counts binary")
+             .groupBy("draw", "label").agg(F.min(F.struct("buckets", "counts")).alias("bag"))
+             .select("draw", "label", "bag.*").toArrow().sort_by([("draw", "ascending"), ("label", "ascending")]))
+    known = found.column("label").to_numpy().astype(int)
+    if len(set(known)) < 2:
+        return ToxicityModel(np.zeros(BUCKETS), 0.0 if not len(known) else (1000.0 if known[0] else -1000.0))
     texts = [(np.frombuffer(b, np.uint16), np.frombuffer(c, np.float32))
              for b, c in zip(found.column("buckets").to_pylist(), found.column("counts").to_pylist())]
-    return _train(texts, labels, steps, batch, toxic_weight, seed)
+    return _train(texts, known, steps, batch, toxic_weight, seed)
 
 
 def _train(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, steps: int, batch: int,

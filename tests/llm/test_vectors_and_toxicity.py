@@ -66,7 +66,7 @@ def made_up_texts(n, insults, seed):
 def test_unseen_misspellings_are_toxic(spark):
     schema = "doc_id long, text string, toxic int, toxicity string"
     train = spark.createDataFrame(made_up_texts(600, ["grobzunk", "flixwurm", "brackhund"], 1), schema).repartition(3)
-    model = toxicity.fit(train)
+    model = toxicity.fit(train, train)
     tried = made_up_texts(200, ["grobzzunk", "Flixwurms", "brackkhund"], 2)
     odd = [(900, None, None, None), (901, "", None, None), (902, "ta " * 300000, None, None), (903, "?", None, None)]
     found = {r.doc_id: r.toxicity for r in toxicity.score_texts(spark.createDataFrame(tried + odd, schema), model).collect()}
@@ -77,8 +77,8 @@ def test_unseen_misspellings_are_toxic(spark):
 
 def test_one_class_or_no_labels(spark):
     table = spark.createDataFrame([(1, "a b c", 0), (2, "d", 0)], "doc_id long, text string, toxic int")
-    assert toxicity.fit(table).score("anything") == pytest.approx(0)
-    assert toxicity.fit(table.where("false")).score("anything") == 0.5
+    assert toxicity.fit(table, table).score("anything") == pytest.approx(0)
+    assert toxicity.fit(table, table.where("false")).score("anything") == 0.5
 
 
 def test_long_texts_count_like_their_parts(monkeypatch):
