@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -222,17 +222,17 @@ def credit_feature_importance(spark: SparkSession, data_dir: str, trees: int = T
                                  "position int, column string, level string, importance double")
 
 
-DEFAULT_BOOST_TREE = cl.TreeSetting("gini", 3, 2)
+DEFAULT_BOOST_TREE = cl.TreePlan("gini", 3, 2)
 
 
 def credit_adaboost(spark: SparkSession, data_dir: str, rounds: int = BOOST_ROUNDS,
-                    setting: cl.TreeSetting = DEFAULT_BOOST_TREE) -> DataFrame:
+                    plan: cl.TreePlan = DEFAULT_BOOST_TREE) -> DataFrame:
     """Real AdaBoost of weighted trees on oversampled training rows."""
-    return _predict(spark, data_dir, lambda a, b: cl.adaboost(a, b, setting, rounds))
+    return _predict(spark, data_dir, lambda a, b: cl.adaboost(a, b, plan, rounds))
 
 
 def _folds(train: DataFrame, k: int, seed: int, stratified: bool) -> list[cl.FoldData]:
-    """Cached (training part, validation part) per fold of the encoded training rows."""
+    """Training and validation part per fold of the encoded training rows."""
     by = ["label"] if stratified else []
     assigned = ft.kfold(train, "applicant_id", k, seed, by=by, tag="stratified" if stratified else "fold")
     if stratified:
@@ -241,128 +241,155 @@ def _folds(train: DataFrame, k: int, seed: int, stratified: bool) -> list[cl.Fol
     first_id = int(tagged.agg(F.max("applicant_id")).first()[0]) + 1
     out = []
     for f in range(k):
-        out.append(cl.FoldData(f, cut_lineage(tagged.where(F.col("fold") != f).drop("fold")),
-                               cut_lineage(tagged.where(F.col("fold") == f).drop("fold")),
+        out.append(cl.FoldData(f, tagged.where(F.col("fold") != f).drop("fold"), tagged.where(F.col("fold") == f).drop("fold"),
                                {"first_id": first_id}))
     return out
 
 
-def _oversampled(fold: cl.FoldData, seed: int) -> DataFrame:
-    """The fold's training part with SMOTE rows, written once for all models.
+def _fold_tables(folds: list[cl.FoldData], seed: int, oversample: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Training and held-out rows of all folds, the fold as ``group``; training parts are oversampled, each on its own.
 
     Synthetic ids start above every id of the fold, held-out part included.
     """
-    if "smote" not in fold.extra:
-        first = fold.extra["first_id"]
-        over = ft.smote(fold.train, seed=seed, tag=f"smote:{fold.fold}", first_id=first).drop("synthetic")
-        fold.extra["smote"] = compact(over)
-    return fold.extra["smote"]
+    def training(fold: cl.FoldData) -> DataFrame:
+        rows = fold.train
+        if oversample:
+            rows = cut_lineage(ft.smote(rows, seed=seed, tag=f"smote:{fold.fold}", first_id=fold.extra["first_id"]).drop("synthetic"))
+        return rows.withColumn("group", F.lit(fold.fold))
 
+    def union(parts: list[DataFrame]) -> DataFrame:
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return _ids(compact(out))
 
-def random_search(train: DataFrame, settings: list[cl.TreeSetting], k: int = FOLDS, seed: int = SEED,
-                  parallel: int = cl.PARALLEL_FITS) -> list[float]:
-    """Mean class-1 F1 of each tree setting over ``k`` stratified folds, with SMOTE
-    applied inside each training part only."""
-    folds = _folds(train, k, seed, stratified=True)
-    for fold in folds:
-        _oversampled(fold, seed)
+    return (union(cl.run_parallel([lambda f=f: training(f) for f in folds])),
+            union([fold.valid.withColumn("group", F.lit(fold.fold)) for fold in folds]))
 
-    def score(setting: cl.TreeSetting, fold: cl.FoldData) -> float:
-        pred = cl.decision_tree(_ids(_oversampled(fold, seed)), _ids(fold.valid), setting, seed)
-        return cl.f1_scores(pred, _ids(fold.valid))[1]
 
-    tasks = [lambda s=s, f=f: score(s, f) for s in settings for f in folds]
-    results = cl.run_parallel(tasks, parallel)
-    return [sum(results[i * k:(i + 1) * k]) / k for i in range(len(settings))]
+def random_search(train: DataFrame, plans: list[cl.TreePlan], k: int = FOLDS, seed: int = SEED) -> list[float]:
+    """Mean class-1 F1 of each tree plan over ``k`` stratified folds, with SMOTE
+    applied inside each training part only. All trees of all folds grow in one go."""
+    fit, held = _fold_tables(_folds(train, k, seed, stratified=True), seed)
+    return cl.mean_f1(cl.compare_trees(fit, held, plans), held)
 
 
 def credit_random_search(spark: SparkSession, data_dir: str, count: int = SEARCH_SETTINGS,
                          seed: int = SEED) -> DataFrame:
     """``setting, impurity, max_depth, min_rows_per_leaf, mean_f1, is_best`` for seeded tree settings."""
     train, _ = _encoded_parts(spark, data_dir)
-    settings = cl.draw_tree_settings(count, seed)
-    scores = random_search(train, settings, seed=seed)
+    plans = cl.draw_tree_plans(count, seed)
+    scores = random_search(train, plans, seed=seed)
     best = min(range(count), key=lambda i: (-scores[i], i))
-    rows = [(i + 1, s.impurity, s.max_depth, s.min_rows_per_leaf, float(scores[i]), i == best)
-            for i, s in enumerate(settings)]
+    rows = [(i + 1, p.impurity, p.max_depth, p.min_rows, float(scores[i]), i == best) for i, p in enumerate(plans)]
     return spark.createDataFrame(
         rows, "setting int, impurity string, max_depth int, min_rows_per_leaf int, mean_f1 double, is_best boolean")
 
 
-def _balanced_weights(df: DataFrame) -> DataFrame:
-    """Add ``weight = n / (2 n_label)``."""
-    counts = {r["label"]: r["n"] for r in df.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n = sum(counts.values())
-    expr = F.lit(1.0)
-    for lab, cnt in counts.items():
-        expr = F.when(F.col("label") == lab, F.lit(n / (2.0 * cnt))).otherwise(expr)
-    return df.withColumn("weight", expr)
+def _balanced_weights(rows: DataFrame) -> DataFrame:
+    """Add ``weight = n / (2 n_label)``, counted within each ``group``."""
+    counts = rows.groupBy("group", "label").agg(F.count(F.lit(1)).alias("_n"))
+    totals = counts.groupBy("group").agg(F.sum("_n").alias("_all"))
+    return (rows.join(counts, ["group", "label"]).join(totals, "group")
+            .withColumn("weight", F.col("_all") / (2.0 * F.col("_n"))).drop("_n", "_all"))
 
 
 def credit_grid_search(spark: SparkSession, data_dir: str, seed: int = SEED,
                        trees: tuple[int, ...] = GRID_TREES) -> DataFrame:
-    """Class-balanced random forests over a grid, scored by stratified ten-fold class-1 F1."""
+    """Class-balanced random forests over a grid, scored by stratified ten-fold class-1 F1.
+
+    One forest per fold, feature rule and impurity answers for all sizes and depths.
+    """
     train, _ = _encoded_parts(spark, data_dir)
-    folds = _folds(train, FOLDS, seed, stratified=True)
+    fit, held = _fold_tables(_folds(train, FOLDS, seed, stratified=True), seed, oversample=False)
+    weighted = compact(_balanced_weights(fit))
+    means: dict[tuple, float] = {}
+    for rule in GRID_FEATURES:
+        for impurity in GRID_IMPURITIES:
+            plan = cl.TreePlan(impurity, features_per_split=rule, seed=seed)
+            scores = cl.mean_f1(cl.compare_forests(weighted, held, plan, trees, GRID_DEPTHS), held)
+            means |= {(t, rule, d, impurity): scores[i * len(GRID_DEPTHS) + j]
+                      for i, t in enumerate(trees) for j, d in enumerate(GRID_DEPTHS)}
     grid = [(t, f, d, i) for t in trees for f in GRID_FEATURES for d in GRID_DEPTHS for i in GRID_IMPURITIES]
-    weighted = {fold.fold: cut_lineage(_balanced_weights(fold.train)) for fold in folds}
-
-    def score(setting, fold: cl.FoldData) -> float:
-        t, f, d, i = setting
-        pred = cl.forest(_ids(weighted[fold.fold]), _ids(fold.valid), t, d, f, i, seed, weight="weight")
-        return cl.f1_scores(pred, _ids(fold.valid))[1]
-
-    tasks = [lambda s=s, f=f: score(s, f) for s in grid for f in folds]
-    results = cl.run_parallel(tasks)
-    means = [sum(results[i * FOLDS:(i + 1) * FOLDS]) / FOLDS for i in range(len(grid))]
-    best = min(range(len(grid)), key=lambda i: (-means[i], i))
-    rows = [(t, f, d, i, float(means[n]), n == best) for n, (t, f, d, i) in enumerate(grid)]
-    return spark.createDataFrame(
-        rows, "trees int, features_per_split string, max_depth int, impurity string, mean_f1 double, "
-              "is_best boolean")
+    best = max(grid, key=lambda setting: means[setting])  # the first of equals, in the order of the grid
+    return spark.createDataFrame([(*setting, float(means[setting]), setting == best) for setting in grid],
+                                 "trees int, features_per_split string, max_depth int, impurity string, mean_f1 double, is_best boolean")
 
 
 MODELS = ("bagged_trees", "linear_svm", "gaussian_nb", "adaboost", "random_forest")
 
 
-def _fold_model(name: str, fit: DataFrame, valid: DataFrame, seed: int, rounds: int) -> DataFrame:
-    if name == "bagged_trees":
-        return cl.bagged_trees(fit, valid, TREES, seed)
-    if name == "random_forest":
-        return cl.random_forest(fit, valid, TREES, seed=seed)
-    if name == "gaussian_nb":
-        return cl.gaussian_nb(fit, valid)
-    if name == "adaboost":
-        return cl.adaboost(fit, valid, DEFAULT_BOOST_TREE, rounds, seed)
-    fit_scaled, valid_scaled = _scale_parts(fit, valid)
-    return cl.linear_svm(fit_scaled, valid_scaled, seed=seed)
+def held_out_predictions(train: DataFrame, k: int = FOLDS, seed: int = SEED, rounds: int = BOOST_ROUNDS, n_trees: int = TREES,
+                         models: tuple[str, ...] = MODELS) -> DataFrame:
+    """``model, group, id, prediction, probability, label``: every training applicant, predicted by the fold that held it out.
+
+    Each fold's training part is oversampled on its own, the held-out part never is.
+    Every model has the settings of its own job. A model fits all folds at once.
+    """
+    folds = _folds(train, k, seed, stratified=False)
+    fit, held = _fold_tables(folds, seed)
+    fits = {"bagged_trees": lambda: cl.bagged_trees(fit, held, n_trees), "random_forest": lambda: cl.random_forest(fit, held, n_trees),
+            "gaussian_nb": lambda: cl.gaussian_nb(fit, held), "adaboost": lambda: cl.adaboost(fit, held, DEFAULT_BOOST_TREE, rounds)}
+    if "linear_svm" in models:
+        # Scaled before oversampling, by each fold's own training rows.
+        scaled = cl.run_parallel([lambda f=f: cl.FoldData(f.fold, *_scale_parts(f.train, f.valid), f.extra) for f in folds])
+        fits["linear_svm"] = lambda: cl.linear_svm(*_fold_tables(scaled, seed))
+    truth = held.select(F.col("group").cast("int").alias("group"), "id", "label")
+    found = cl.run_parallel([lambda name=name: cut_lineage(fits[name]().withColumn("model", F.lit(name))) for name in models])
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionByName(part)
+    return out.join(truth, ["group", "id"]).select("model", "group", "id", "prediction", "probability", "label")
 
 
 def credit_classifier_comparison(spark: SparkSession, data_dir: str, k: int = FOLDS, seed: int = SEED,
-                                 rounds: int = BOOST_ROUNDS, models: tuple[str, ...] = MODELS) -> DataFrame:
+                                 rounds: int = BOOST_ROUNDS, n_trees: int = TREES, models: tuple[str, ...] = MODELS) -> DataFrame:
     """``model, label, mean_f1``: ten-fold F1 per class of five classifiers.
 
-    Input rows are validated first (types, split and label); each fold's
-    training part is oversampled on its own, the held-out fold never is.
+    Input rows are validated first (types, split and label).
     """
     train, _ = _encoded_parts(spark, data_dir)
-    folds = _folds(train, k, seed, stratified=False)
-
-    def score(name: str, fold: cl.FoldData) -> dict[int, float]:
-        fit = _ids(_oversampled(fold, seed))
-        pred = _fold_model(name, fit, _ids(fold.valid).withColumn("label", F.lit(None).cast("int")), seed, rounds)
-        return cl.f1_scores(pred, _ids(fold.valid))
-
-    for fold in folds:
-        _oversampled(fold, seed)
-    tasks = [lambda m=m, f=f: score(m, f) for m in models for f in folds]
-    results = cl.run_parallel(tasks)
-    rows = []
-    for i, m in enumerate(models):
-        part = results[i * k:(i + 1) * k]
-        for lab in (0, 1):
-            rows.append((m, lab, float(sum(r[lab] for r in part) / k)))
-    return spark.createDataFrame(rows, "model string, label int, mean_f1 double")
+    found = held_out_predictions(train, k, seed, rounds, n_trees, models)
+    counted = found.groupBy("model", "group").agg(*[c for y in (0, 1) for c in (
+        F.count_if((F.col("label") == y) & (F.col("prediction") == y)).alias(f"hit{y}"),
+        (F.count_if(F.col("label") == y) + F.count_if(F.col("prediction") == y)).alias(f"all{y}"))])
+    rows = counted.select("model", F.explode(F.array(*[F.struct(F.lit(y).alias("label"), F.coalesce(F.try_divide(
+        2.0 * F.col(f"hit{y}"), F.col(f"all{y}")), F.lit(0.0)).alias("f1")) for y in (0, 1)])).alias("s"))
+    return rows.groupBy("model", "s.label").agg(F.avg("s.f1").alias("mean_f1"))
+
+
+def credit_roc_curves(spark: SparkSession, data_dir: str, k: int = FOLDS, seed: int = SEED,
+                      rounds: int = BOOST_ROUNDS, n_trees: int = TREES, output: str | None = None) -> DataFrame:
+    """``model, threshold_pct, tp, fp, tpr, fpr, auc`` of the five classifiers for thresholds 0 to 100 percent.
+
+    Every labelled applicant counts once per model, with the probability from the fit
+    that held it out; these probabilities are also written to ``output``, by default a
+    new folder beside the checkpoints. ``auc`` is the chance that a random applicant
+    with label 1 gets a higher probability than one with label 0, ties counting half.
+    """
+    train, _ = _encoded_parts(spark, data_dir)
+    path = output or scratch_path(spark, "held-out-probabilities")
+    write_table(held_out_predictions(train, k, seed, rounds, n_trees), path)
+    return roc_curves(spark.read.parquet(path))
+
+
+def roc_curves(found: DataFrame) -> DataFrame:
+    """The curve and its area for each ``model`` of ``found`` (``probability``, ``label``)."""
+    ones, zeros = F.count_if("label = 1"), F.count_if("label = 0")
+    # Equal probabilities are one step of the curve; steps below give full pairs, the step itself half ones.
+    steps = found.groupBy("model", "probability").agg(ones.alias("ones"), zeros.alias("zeros"))
+    below = F.sum("zeros").over(Window.partitionBy("model").orderBy("probability")) - F.col("zeros") / 2
+    area = (steps.select("model", "ones", "zeros", (F.col("ones") * below).alias("pairs")).groupBy("model")
+            .agg(F.sum("ones").alias("n1"), F.sum("zeros").alias("n0"), F.sum("pairs").alias("pairs")))
+    # An applicant is flagged up to its own threshold.
+    reached = found.select("model", "label", F.explode(F.sequence(F.lit(0), F.lit(100))).alias("threshold_pct"), "probability")
+    counts = reached.groupBy("model", "threshold_pct").agg(
+        F.count_if((F.col("label") == 1) & (F.col("probability") >= F.col("threshold_pct") / 100)).alias("tp"),
+        F.count_if((F.col("label") == 0) & (F.col("probability") >= F.col("threshold_pct") / 100)).alias("fp"))
+    share = lambda a, b: F.coalesce(F.try_divide(F.col(a).cast("double"), F.col(b)), F.lit(0.0))
+    return counts.join(area, "model").select(
+        "model", "threshold_pct", "tp", "fp", share("tp", "n1").alias("tpr"), share("fp", "n0").alias("fpr"),
+        F.coalesce(F.try_divide(F.col("pairs").cast("double"), F.col("n1") * F.col("n0")), F.lit(0.0)).alias("auc"))
 
 
 def credit_adaboost_predictions(spark: SparkSession, data_dir: str, rounds: int = BOOST_ROUNDS,
@@ -376,12 +403,12 @@ def credit_adaboost_predictions(spark: SparkSession, data_dir: str, rounds: int
     ``output``, by default a new folder beside the checkpoints.
     """
     train, test = _encoded_parts(spark, data_dir)
-    settings = cl.draw_tree_settings(count, seed)
-    scores = random_search(train, settings, seed=seed)
-    best = settings[min(range(count), key=lambda i: (-scores[i], i))]
+    plans = cl.draw_tree_plans(count, seed)
+    scores = random_search(train, plans, seed=seed)
+    best = plans[min(range(count), key=lambda i: (-scores[i], i))]
     fit = compact(ft.smote(train, seed=seed).drop("synthetic"))
     test_rows = test.withColumn("label", F.lit(None).cast("int"))
-    out = cut_lineage(cl.adaboost(_ids(fit), _ids(test_rows), best, rounds, seed).select(
+    out = cut_lineage(cl.adaboost(_ids(fit), _ids(test_rows), best, rounds).select(
         F.col("id").alias("applicant_id"), "prediction", "probability"))
     write_predictions(out, output or scratch_path(spark, "credit-predictions"), "applicant_id", "prediction")
     return out
