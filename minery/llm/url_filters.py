@@ -25,6 +25,8 @@ AUTHORITY = r"://([^/?#]*)([^?#]*)"
 TRACKING = r"(?i)(?<=[?&])(?:utm_[a-z]+|ref|gclid|fbclid)=[^&]*&?"
 # The value of an html attribute, quoted or not.
 VALUE = r"""\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|(?<!["'])[^\s"'>]+)"""
+CANONICAL = r"""(?is)^<link\b.*\brel\s*=\s*["']?canonical\b"""
+REFRESH = r"""(?is)^<meta\b.*\bhttp-equiv\s*=\s*["']?refresh\b"""
 # Characters of links that pages write as entities; & comes last, so nothing is decoded twice.
 ENTITIES = {"/": "sol", ":": "colon", "?": "quest", "=": "equals", "'": "apos", "&": "amp"}
 
@@ -58,10 +60,12 @@ def address(url: Column) -> Column:
 
 def declared_targets(url: Column, html: Column) -> Column:
     """The urls that a page names as its canonical form or refreshes to, relative ones resolved."""
-    tag = F.regexp_extract(html, r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0)
-    canonical = F.regexp_extract(tag, r"(?i)\bhref" + VALUE, 1)
+    # A tag that is still open at the next "<" is none, so no search runs past it.
+    tags = F.regexp_extract_all(html, F.lit(r"(?i)<(?:link|meta)\b[^<>]*>"), 0)
+    first = lambda fits: F.get(F.filter(tags, fits), 0)
+    canonical = F.regexp_extract(first(lambda tag: tag.rlike(CANONICAL)), r"(?i)\bhref" + VALUE, 1)
     # Attributes come in any order; a refresh without url only reloads the page.
-    meta = F.regexp_extract(html, r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)(?=[^>]*\burl\s*=)[^>]*""", 0)
+    meta = first(lambda tag: tag.rlike(REFRESH) & tag.rlike(r"(?i)\burl\s*="))
     refresh = F.regexp_extract(F.regexp_extract(meta, r"(?i)\bcontent" + VALUE, 1), r"""(?i)\burl\s*=\s*["']?([^"']+)""", 1)
     site = F.regexp_extract(url, r"^(.*?://[^/?#]*)", 1)
     folder = F.regexp_extract(url, r"^(.*?://[^/?#]*[^?#]*/)", 1)
