@@ -28,8 +28,10 @@ LEAN = 300  # sightings of a character that its overall frequency is worth
 
 
 def _pairs(value: Column) -> Column:
-    """All pairs of neighbouring characters."""
-    return F.transform(F.sequence(F.lit(1), F.char_length(value) - 1), lambda i: F.substring(value, i, F.lit(2)))
+    """All pairs of neighbouring characters; the value is split once, so long ones take no longer a character."""
+    letters = F.split(value, "")
+    return F.zip_with(F.slice(letters, 1, F.char_length(value) - 1), F.slice(letters, 2, F.char_length(value) - 1),
+                      lambda first, second: F.concat(first, second))
 
 
 def train(samples: DataFrame) -> DataFrame:
@@ -54,13 +56,14 @@ def train(samples: DataFrame) -> DataFrame:
 
 
 def score(tokens: DataFrame, model: DataFrame) -> DataFrame:
-    """Add to the distinct ``value`` column of ``tokens`` its summed log-likelihood ``ratio``.
+    """The summed log-likelihood ``ratio`` of every ``value`` of ``tokens``, by its ``token``, a hash that must be distinct.
 
-    Characters outside ``ALPHABET`` say nothing.
+    Only the hash accompanies a value's characters, so a long value costs no more per
+    character. Characters outside ``ALPHABET`` say nothing.
     """
     # The model is bounded by the alphabet, so it goes to every task.
-    return (tokens.select("value", F.explode(_pairs(F.col("value"))).alias("pair")).join(F.broadcast(model), "pair", "left")
-            .groupBy("value").agg(F.coalesce(F.sum("ratio"), F.lit(0.0)).alias("ratio")))
+    return (tokens.select("token", F.explode(_pairs(F.col("value"))).alias("pair")).join(F.broadcast(model), "pair", "left")
+            .groupBy("token").agg(F.coalesce(F.sum("ratio"), F.lit(0.0)).alias("ratio")))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text: str = "text", min_ratio: float = 12.0,
@@ -93,17 +96,17 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text: str = "text", mi
         .select("row", "kind_no", (F.col("end") - width).alias("start"), "end", F.col("match.values").alias("value"))
         .where((F.col("kind_no") != 0) | (F.char_length("value") >= MIN_VALUE)), "hits")
 
-    known, candidates = hits.where(F.col("kind_no") < 3), hits.where(F.col("kind_no") == 3)
+    known, candidates = hits.where(F.col("kind_no") < 3), hits.where(F.col("kind_no") == 3).withColumn("token", F.md5("value"))
     every = scanned.count() // sample_documents + 1
     rest = F.regexp_replace(whole, "|".join(PATTERNS[kind] for kind in KINDS[:3]), " ")
     ordinary = (docs.where(F.pmod(F.xxhash64(id_col), F.lit(every)) == 0)
                 .select(F.explode(F.regexp_extract_all(rest, F.lit(IDENTIFIER), 0)).alias("value"), F.lit(False).alias("is_random")))
     model = materialize(train(known.select("value", F.lit(True).alias("is_random")).unionByName(ordinary)), "characters")
-    random = score(candidates.select("value").distinct(), model).where(F.col("ratio") >= min_ratio)
+    random = score(candidates.select("token", "value").dropDuplicates(["token"]), model).where(F.col("ratio") >= min_ratio)
 
     # In order of start, a token overlaps a known span only if it starts before an earlier end
     # or ends after a later start.
-    ordered = known.unionByName(candidates.join(random.select("value"), "value", "left_semi").select(*known.columns))
+    ordered = known.unionByName(candidates.join(random.select("token"), "token", "left_semi").select(*known.columns))
     by_start = Window.partitionBy("row").orderBy("start", "kind_no")
     last_end = F.max(F.when(F.col("kind_no") < 3, F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     next_start = F.min(F.when(F.col("kind_no") < 3, F.col("start"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))

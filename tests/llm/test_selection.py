@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -138,3 +139,15 @@ def test_equal_rows_fill_no_bucket_alone(spark):
 
 def test_no_rows_make_no_shards(no_docs):
     assert sharding.shuffle_into_shards(no_docs, 4).count() == 0
+
+
+def test_long_pages_and_tokens_take_linear_time(spark):
+    """A page of tags that never close and an inline image, both made up, of a million characters each."""
+    start = time.monotonic()
+    page = spark.createDataFrame([("<meta <link rel=canonical " * 40000 + '<link rel=canonical href="http://b.net/x">',)], "html string")
+    assert page.select(url_filters.declared_targets(F.lit("http://a.net/"), F.col("html"))).first()[0] == ["http://b.net/x"]
+    rng = random.Random(7)
+    token = "".join(rng.choices(string.ascii_letters + string.digits, k=1_000_000))
+    found = secret_scan.find_secrets(spark.createDataFrame([(1, f"src {token} end")], "doc_id long, text string")).first()
+    assert all(4 <= s.start < s.end <= 4 + len(token) for s in found.spans)
+    assert time.monotonic() - start < 200
