@@ -102,8 +102,9 @@ def basket_association_rules(spark: SparkSession, data_dir: str, output: str | N
     rules = bk.sort_rules(_named_rules(spark, data_dir)).select(
         "antecedent", "consequent", "antecedent_names", "consequent_names", "antecedent_support",
         "consequent_support", "support", "confidence", "lift")
-    write_table(rules, output or scratch_path(spark, "rules"))
-    return rules
+    path = output or scratch_path(spark, "rules")
+    write_table(rules, path)
+    return bk.sort_rules(spark.read.parquet(path))
 
 
 def top_rules_by_lift(spark: SparkSession, data_dir: str, n: int = TOP_RULES) -> DataFrame:

@@ -375,7 +375,7 @@ def credit_roc_curves(spark: SparkSession, data_dir: str, k: int = FOLDS, seed:
 
 def roc_curves(found: DataFrame) -> DataFrame:
     """The curve and its area for each ``model`` of ``found`` (``probability``, ``label``)."""
-    ones, zeros = F.count_if("label = 1"), F.count_if("label = 0")
+    ones, zeros = (F.count_if(F.col("label") == y) for y in (1, 0))
     # Equal probabilities are one step of the curve; steps below give full pairs, the step itself half ones.
     steps = found.groupBy("model", "probability").agg(ones.alias("ones"), zeros.alias("zeros"))
     below = F.sum("zeros").over(Window.partitionBy("model").orderBy("probability")) - F.col("zeros") / 2

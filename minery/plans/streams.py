@@ -28,11 +28,10 @@ def support_counts_stream(lines: DataFrame) -> DataFrame:
     one streaming ``dropDuplicates`` keeps each pair once, however the
     order's lines are spread over batches, and one streaming count per item
     gives the orders holding each product and, under the marker, the number
-    of distinct orders.
+    of distinct orders. A line without a product still counts its order.
     """
-    pairs = lines.where(F.col("product_id").isNotNull()).select(
-        "order_id", F.explode(F.array(F.col("product_id").cast("bigint"), F.lit(ORDER_MARKER).cast("bigint")))
-        .alias("item"))
+    pairs = lines.select("order_id", F.explode(F.array_compact(F.array(
+        F.col("product_id").cast("bigint"), F.lit(ORDER_MARKER).cast("bigint")))).alias("item"))
     return pairs.dropDuplicates(["order_id", "item"]).groupBy("item").agg(F.count(F.lit(1)).alias("orders"))
 
 

@@ -126,7 +126,7 @@ def test_f1_table_counts(spark):
 def test_importance_finds_the_deciding_feature(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [*rng.normal(size=3).tolist(), float(i % 2), 7.0], i % 2) for i in range(200)]
-    shares = cl.forest_importance(spark.createDataFrame(rows, "id long, features array<double>, label int"), trees=10)
+    shares = cl.forest_importance(spark.createDataFrame(rows, "id long, features array<double>, label int"), n_trees=10)
     assert np.argmax(shares) == 3 and shares[4] == 0 and sum(shares) == pytest.approx(1)
 
 
@@ -136,3 +136,43 @@ def test_importance_has_a_row_per_feature(spark, sf0001):
     assert [r["position"] for r in rows] == list(range(width))
     assert [(r["column"], r["level"]) for r in rows[:4]] == [("f1", None), ("f2", None), ("f5", None), ("f6", None)]
     assert sum(r["importance"] for r in rows) == pytest.approx(1)
+
+
+def test_a_grown_forest_answers_for_smaller_and_shallower_ones(spark):
+    rng = np.random.default_rng(3)
+    rows = [(g, i, x := rng.normal(size=3).round(1).tolist(), int(x[0] + x[1] ** 2 + rng.normal() > 1)) for g in (0, 1) for i in range(150)]
+    table = spark.createDataFrame(rows, "group int, id long, features array<double>, label int")
+    plan = cl.TreePlan("entropy", features_per_split="sqrt", seed=4)
+    scores = {(r.group, r.id): r.scores for r in cl.compare_forests(table, table, plan, (5, 12), (2, 4)).collect()}
+    small = cl.forest(table, table, cl.trees.replace(plan, max_depth=2), 5).collect()
+    large = cl.forest(table, table, cl.trees.replace(plan, max_depth=4), 12).collect()
+    assert all(r.probability == pytest.approx(scores[r.group, r.id][0]) for r in small)
+    assert all(r.probability == pytest.approx(scores[r.group, r.id][3]) for r in large)
+    means = cl.mean_f1(cl.compare_forests(table, table, plan, (5, 12), (2, 4)), table)
+    flags = {g: [(r[3], scores[g, r[1]][3] > 0.5) for r in rows if r[0] == g] for g in (0, 1)}
+    f1 = [2 * sum(a and b for a, b in f) / sum(a + b for a, b in f) for f in flags.values()]
+    assert means[3] == pytest.approx(sum(f1) / 2)
+
+
+def test_curves_count_applicants_and_pairs(spark):
+    rng = np.random.default_rng(5)
+    rows = [(m, round(float(rng.random()), 1), int(rng.random() < 0.4)) for m in ("a", "b") for _ in range(60)] + [("c", 0.3, 0)]
+    found = credit.roc_curves(spark.createDataFrame(rows, "model string, probability double, label int")).collect()
+    assert len(found) == 3 * 101
+    for r in found:
+        ones, zeros = ([p for m, p, y in rows if m == r.model and y == label] for label in (1, 0))
+        assert (r.tp, r.fp) == tuple(sum(p >= r.threshold_pct / 100 for p in part) for part in (ones, zeros))
+        pairs = sum((a > b) + (a == b) / 2 for a in ones for b in zeros)
+        assert r.auc == pytest.approx(pairs / (len(ones) * len(zeros)) if ones else 0)
+
+
+def test_every_classifier_beats_guessing_on_held_out_rows(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, x := rng.normal(size=3).round(2).tolist(), int(x[0] - x[1] + 0.5 * rng.normal() > 0.8)) for i in range(240)]
+    train = spark.createDataFrame(rows, "applicant_id long, features array<double>, label int")
+    found = credit.held_out_predictions(train, k=3, rounds=10, n_trees=10).collect()
+    assert len(found) == 5 * len(rows)
+    for model in credit.MODELS:
+        mine = [(r.label, r.prediction) for r in found if r.model == model]
+        hits, said, real = (sum(f(a, b) for a, b in mine) for f in (lambda a, b: a * b, lambda a, b: b, lambda a, b: a))
+        assert 2 * hits / (said + real) > 0.7 > 2 * real / (len(mine) + real), model

@@ -118,3 +118,12 @@ def test_recommendations_match_plain_arrays(spark, sf0001, ratings):
     got = movies.movie_recommendations(spark, sf0001, min_raters=3, n_neighbors=12).collect()
     assert {(r["user_id"], r["rank"]): (r["movie_id"], round(r["score"], 6), r["raters"]) for r in got} == expected
     assert expected
+
+
+def test_weights_that_cancel_out_predict_the_default(spark):
+    requests = spark.createDataFrame([(1, 1, 7), (2, 2, 7)], "request_id long, user_id long, movie_id long")
+    near = [(1, 10, 0.1, 1), (1, 11, 0.2, 2), (1, 12, -0.3, 3), (2, 10, 0.5, 1), (2, 12, -0.25, 2)]
+    neighbors = spark.createDataFrame(near, "user_id long, neighbor_id long, similarity double, rank int")
+    matrix = spark.createDataFrame([(10, 7, 4.0), (11, 7, 5.0), (12, 7, 3.0)], "user_id long, movie_id long, rating double")
+    found = rc.predict(requests, neighbors, matrix, "user_id", "neighbor_id", "user_id", 5).collect()
+    assert {r.request_id: r.prediction for r in found} == {1: 3, 2: 5}
