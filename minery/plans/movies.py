@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from minery.functions.ordering import with_position
 from minery.functions.random import hash32
 from minery.functions.text import english_stop_words
-from minery.operators import knn
 from minery.operators import recommend as rc
-from minery.operators import similarity as sim
 from minery.operators import text as tx
+from minery.operators.cosine import sparse_vectors, top_cosine
 from minery.session import cut_lineage, scratch_path
 from minery.sources.tables import read_table
 from minery.sources.writers import write_predictions
@@ -81,8 +80,8 @@ def movie_rating_prediction_pearson(spark: SparkSession, data_dir: str, n_neighb
     """
     ratings = _ratings(spark, data_dir)
     matrix = cut_lineage(rc.rating_matrix(ratings))
-    near = rc.pearson_neighbors(matrix, ratings.select("movie_id").distinct().count(), n_neighbors)
     requests = read_table(spark, data_dir, "rating_requests").select("request_id", "user_id", "movie_id")
+    near = rc.pearson_neighbors(matrix, ratings.select("movie_id").distinct().count(), n_neighbors, requests)
     rated = matrix.select(F.col("user_id").alias("neighbor_id"), "movie_id", "rating")
     weight = F.round("similarity", 9)
     sums = (requests.join(near, "user_id").join(rated, ["neighbor_id", "movie_id"]).groupBy("request_id")
@@ -187,38 +186,25 @@ def movie_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.select("movie_id", profile.alias("profile"))
 
 
-def _content_pairs(spark: SparkSession, data_dir: str,
-                   stop_words: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def _content_lists(spark: SparkSession, data_dir: str, n: int, stop_words: Sequence[str] | None = None,
+                   wanted: DataFrame | None = None) -> DataFrame:
+    """``movie_id, rank, neighbor_id, similarity``: lists of every movie, or of the ``movie_id`` values in ``wanted``."""
     stops = english_stop_words() if stop_words is None else stop_words
-    profiles = movie_profiles(spark, data_dir)
+    profiles = cut_lineage(movie_profiles(spark, data_dir))
     counts = tx.term_counts(profiles, "movie_id", "profile", stops)
     vocab = tx.fit_vocabulary(counts, tx.document_counts(profiles), None)
     weights = tx.tfidf_weights(counts, vocab, "movie_id", capped=False)
-    left = weights.select("movie_id", "term", "weight")
-    right = weights.select(F.col("movie_id").alias("neighbor_id"), "term", "weight")
-    scores = sim.sparse_dot(left, right, "term", "weight", "movie_id", "neighbor_id", exclude_self=True)
-    return scores, profiles.select("movie_id")
+    every = asked = cut_lineage(sparse_vectors(weights, "movie_id", "term", "weight", ids=profiles))
+    if wanted is not None:
+        asked = every.join(wanted.select(F.col("movie_id").alias("id")).distinct(), "id", "left_semi")
+    return top_cosine(asked, n, every, skip_same=True).select(
+        F.col("id").alias("movie_id"), "rank", "neighbor_id", F.col("score").alias("similarity"))
 
 
 def movie_content_neighbors(spark: SparkSession, data_dir: str, n_neighbors: int = CONTENT_NEIGHBORS,
                             stop_words: Sequence[str] | None = None) -> DataFrame:
     """Each movie's ``n_neighbors`` most similar movies by TF-IDF cosine of profiles, zeros included."""
-    scores, movies = map(cut_lineage, _content_pairs(spark, data_dir, stop_words))
-    knn.allow_group_limit(spark, n_neighbors)
-    ranked = sim.rank_with_zero_fill(scores, movies, movies.select(F.col("movie_id").alias("neighbor_id")),
-                                     "movie_id", "neighbor_id", n_neighbors, exclude_self=True)
-    return ranked.select("movie_id", "rank", "neighbor_id", F.col("score").alias("similarity"))
-
-
-def _content_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores, _ = _content_pairs(spark, data_dir)
-    rounded = F.round(F.col("score"), sim.ROUND_PLACES)
-    order = Window.partitionBy("movie_id").orderBy(rounded.desc(), F.col("neighbor_id").asc())
-    # Similarities are never negative, so positive pairs come first and their
-    # rank among positives is their rank in the full list.
-    return (scores.where(rounded > 0)
-            .select("movie_id", "neighbor_id", F.col("score").alias("similarity"),
-                    F.row_number().over(order).alias("rank")))
+    return _content_lists(spark, data_dir, n_neighbors, stop_words)
 
 
 def movie_rating_prediction_content(spark: SparkSession, data_dir: str,
@@ -227,8 +213,7 @@ def movie_rating_prediction_content(spark: SparkSession, data_dir: str,
     """Integer rating 0..5 for each request from the user's ratings of the most similar movies."""
     matrix = rc.rating_matrix(_ratings(spark, data_dir))
     requests = read_table(spark, data_dir, "rating_requests").select("request_id", "user_id", "movie_id")
-    knn.allow_group_limit(spark, n_neighbors)
-    ranked = _content_ranked(spark, data_dir)
+    ranked = _content_lists(spark, data_dir, n_neighbors, wanted=requests).where("similarity > 0")
     preds = rc.predict(requests, ranked, matrix, "movie_id", "neighbor_id", "movie_id", n_neighbors)
     result = requests.join(preds, "request_id").select("request_id", "user_id", "movie_id", "prediction")
     return _written(spark, result, output)
@@ -289,7 +274,7 @@ def recommender_cross_validation(spark: SparkSession, data_dir: str, ks: Sequenc
     by = ["cv"]
 
     user_ranked = cut_lineage(rc.cosine_lists(rc.normalize_ratings(train, by), max_n, requests, by).where("similarity <> 0"))
-    content_ranked = _content_ranked(spark, data_dir).where(F.col("rank") <= max_n)
+    content_ranked = cut_lineage(_content_lists(spark, data_dir, max_n).where("similarity > 0"))
 
     def predict_all(ranked: DataFrame, key: str, rated_by: str, method: str) -> DataFrame:
         with_k = ranked.select("*", grid).where(F.col("rank") <= F.col("k") - 1)
@@ -311,7 +296,6 @@ def recommender_cross_validation(spark: SparkSession, data_dir: str, ks: Sequenc
         return per_fold.groupBy("k").agg(F.avg("rmse").alias("mean_rmse")).select(
             F.lit(method).alias("method"), F.col("k").cast("int"), "mean_rmse")
 
-    knn.allow_group_limit(spark, max_n)
     return (predict_all(user_ranked, "user_id", "user_id", "user_cf")
             .unionByName(predict_all(content_ranked, "movie_id", "movie_id", "content")))
 

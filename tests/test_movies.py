@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from minery.functions.text import english_stop_words
 from minery.operators import cosine
 from minery.operators import recommend as rc
 from minery.plans import movies
@@ -127,3 +130,94 @@ def test_weights_that_cancel_out_predict_the_default(spark):
     matrix = spark.createDataFrame([(10, 7, 4.0), (11, 7, 5.0), (12, 7, 3.0)], "user_id long, movie_id long, rating double")
     found = rc.predict(requests, neighbors, matrix, "user_id", "neighbor_id", "user_id", 5).collect()
     assert {r.request_id: r.prediction for r in found} == {1: 3, 2: 5}
+
+
+def test_a_query_block_returns_k_rows_however_many_batches_it_reads(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, list(range(6)), [float(x) for x in rng.integers(0, 3, 6)]) for i in range(400)]
+    vectors = spark.createDataFrame(rows, "id long, dims array<long>, vals array<double>")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+    try:
+        found = cosine.top_cosine(vectors, 5, vectors, block_rows=50, scaled=False)
+        got = {(r["id"], r["rank"]): (r["neighbor_id"], r["score"]) for r in found.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    dense = np.array([r[2] for r in rows])
+    scores = dense @ dense.T
+    expected = {(i, r + 1): (j, scores[i, j]) for i in range(400)
+                for r, j in enumerate(np.argsort(-scores[i], kind="stable")[:5].tolist())}
+    assert got == expected
+    best = cosine._BestSoFar(3, 2)
+    for at in range(0, 400, 50):
+        best.add(scores[:3, at:at + 50], np.arange(at, at + 50))
+    assert [ids.tolist() for ids in best.ids] == [[expected[i, 1][0], expected[i, 2][0]] for i in range(3)]
+
+
+@pytest.fixture(scope="module")
+def content(spark, sf0001):
+    """Ids of all movies with a profile and the cosine of their TF-IDF weights."""
+    profiles = movies.movie_profiles(spark, sf0001).orderBy("movie_id").toPandas()
+    stops = set(english_stop_words())
+    terms = [[t for t in re.findall(r"\w\w+", text) if t not in stops] for text in profiles["profile"]]
+    place = {t: i for i, t in enumerate(sorted({t for found in terms for t in found}))}
+    counts = np.zeros((len(terms), len(place)), np.float32)
+    for row, found in enumerate(terms):
+        np.add.at(counts[row], [place[t] for t in found], 1)
+    idf = np.log((1 + len(terms)) / (1 + (counts > 0).sum(axis=0))) + 1
+    norm = np.sqrt(((counts * idf) ** 2).sum(axis=1, keepdims=True))
+    weights = np.divide(counts * idf, norm, out=np.zeros(counts.shape), where=norm > 0)
+    return profiles["movie_id"].to_numpy(), np.round(weights @ weights.T, 9)
+
+
+def test_movies_alike_in_content_match_plain_arrays(spark, sf0001, content):
+    ids, scores = content
+    got = movies.movie_content_neighbors(spark, sf0001, 40).toPandas().sort_values(["movie_id", "rank"])
+    assert got["movie_id"].tolist() == np.repeat(ids, 40).tolist()
+    expected = np.take_along_axis(scores, _nearest(scores.copy(), 40), axis=1)
+    assert np.allclose(got["similarity"].to_numpy().reshape(-1, 40), expected, atol=2e-9)
+    place = pd.Series(np.arange(len(ids)), ids)
+    pairs = scores[place[got["movie_id"]].to_numpy(), place[got["neighbor_id"]].to_numpy()]
+    assert np.allclose(pairs, got["similarity"], atol=2e-9) and (got["movie_id"] != got["neighbor_id"]).all()
+
+
+def _from_content(mean: pd.DataFrame, content, n: int, requests: pd.DataFrame) -> dict:
+    """Predictions from the user's ratings of the ``n`` movies most alike in content."""
+    ids, scores = content
+    near, place, out = _nearest(scores.copy(), n), {m: i for i, m in enumerate(ids)}, {}
+    rated = mean.reindex(columns=ids)
+    for request, user, movie in requests.itertuples(index=False):
+        value = 3.0
+        if user in rated.index and movie in place:
+            at = near[place[movie]]
+            known = rated.loc[user].to_numpy()[at]
+            weight = np.where(np.isnan(known), 0, scores[place[movie], at])
+            if weight.sum() > 0:
+                value = round(float((weight * np.nan_to_num(known)).sum() / weight.sum()), 9)
+        out[request] = int(min(max(np.round(value), 0), 5))
+    return out
+
+
+def test_ratings_from_similar_movies_match_plain_arrays(spark, sf0001, ratings, content):
+    requests = read_table(spark, sf0001, "rating_requests").select("request_id", "user_id", "movie_id").toPandas()
+    got = {r["request_id"]: r["prediction"] for r in movies.movie_rating_prediction_content(spark, sf0001).collect()}
+    assert got == _from_content(ratings[0], content, movies.CONTENT_NEIGHBORS, requests)
+
+
+def test_cross_validation_matches_plain_arrays(spark, sf0001, content):
+    matrix = rc.rating_matrix(read_table(spark, sf0001, "movie_ratings"))
+    placed = movies._pairs_with_position(matrix, movies.SEED, "kfold").toPandas()
+    errors = {("user_cf", 4): [], ("content", 4): []}
+    for fold in range(3):
+        held, train = placed[placed["position"] % 3 == fold], placed[placed["position"] % 3 != fold]
+        mean = train.set_index(["user_id", "movie_id"])["rating"].unstack()
+        spread = mean.max(axis=1) - mean.min(axis=1)
+        values = mean.sub(mean.mean(axis=1), axis=0).div(spread.where(spread > 0), axis=0).fillna(0).to_numpy()
+        norm = np.linalg.norm(values, axis=1, keepdims=True)
+        unit = np.divide(values, norm, out=np.zeros_like(values), where=norm > 0)
+        asked = held.reset_index()[["index", "user_id", "movie_id"]]
+        for method, found in (("user_cf", _predicted(mean, np.round(unit @ unit.T, 9), 3, asked)),
+                              ("content", _from_content(mean, content, 3, asked))):
+            off = np.array([found[i] for i in held.index]) - held["rating"].to_numpy()
+            errors[method, 4].append(np.sqrt((off ** 2).mean()))
+    got = {(r["method"], r["k"]): r["mean_rmse"] for r in movies.recommender_cross_validation(spark, sf0001, (4,), 3).collect()}
+    assert got == pytest.approx({k: np.mean(v) for k, v in errors.items()})
