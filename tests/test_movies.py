@@ -32,13 +32,15 @@ def test_block_and_sparse_user_lists_agree(spark, data_root, folder):
     assert _lists(many, "score") == expected
 
 
-def test_slices_of_dimensions_add_up():
+def test_slices_of_dimensions_add_up(monkeypatch):
     rng = np.random.default_rng(1)
     dense = rng.random((9, 50)) * (rng.random((9, 50)) < 0.3)
     dense[4] = 0
     part = pd.DataFrame({"dims": [np.flatnonzero(r) * 10**12 for r in dense], "vals": [r[r > 0] for r in dense]})
     norm = np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-300)
-    for width in (1, 7, 4096):
+    for width, gain, pairs in ((1, 64, 9), (7, 1000, 4096), (4096, 3, 2), (4096, 0, 50)):
+        monkeypatch.setattr(cosine, "DENSE_GAIN", gain)
+        monkeypatch.setattr(cosine, "PAIRS_AT_ONCE", pairs)
         assert np.allclose(cosine.block_cosine(part, part[:3], width), (dense / norm) @ (dense / norm)[:3].T)
 
 
