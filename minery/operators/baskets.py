@@ -12,10 +12,10 @@ Scale notes
   there are at most ``mean basket size / min_support`` frequent items, however
   many lines there are. That bound is what makes broadcasting the frequent-item
   table safe.
-* Combinations are enumerated inside each basket by chained ``posexplode``
-  (a streaming generator feeding a partial aggregate). Each level is pruned by
-  the frequent sets of the level below (Apriori), so no candidate has an
-  infrequent subset, and prefixes are pruned before they are extended.
+* Pairs are enumerated inside each basket by chained ``posexplode`` (a streaming
+  generator feeding a partial aggregate). Larger sets are candidates whose subsets
+  are all frequent (Apriori), counted by intersecting bitmaps of baskets, so a huge
+  basket never spells out its combinations.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from operator import mul
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
+from minery.operators.bitmaps import basket_bitmaps, count_sets
 from minery.operators.sampling import frequent_counts
 from minery.session import cut_lineage
 
@@ -166,18 +166,22 @@ def frequent_itemsets(baskets: DataFrame, n_baskets: int, min_support: float,
     if max_length >= 2:
         pruned = baskets.join(F.broadcast(level1.select(item)), item, "left_semi")
         arrays = (pruned.groupBy(basket).agg(F.array_sort(F.collect_list(item)).alias("items"))
-                  .where(F.size("items") >= 2)
-                  .persist(StorageLevel.MEMORY_AND_DISK))
-        previous = None
+                  .where(F.size("items") >= 2))
+        arrays = cut_lineage(arrays)
+        previous = bitmaps = None
         for size in range(2, max_length + 1):
-            combos = _combinations(arrays, size, previous)
-            if previous is not None:
-                combos = combos.join(_apriori_candidates(previous, size),
-                                     [f"i{j}" for j in range(1, size + 1)], "left_semi")
             cols = [f"i{j}" for j in range(1, size + 1)]
-            if eps is None:
-                orders = combos.groupBy(*cols).agg(F.count(F.lit(1)).alias("orders"))
+            candidates = None if previous is None else _apriori_candidates(previous, size)
+            if eps is None and candidates is None:
+                orders = _combinations(arrays, size, None).groupBy(*cols).agg(F.count(F.lit(1)).alias("orders"))
+            elif eps is None:
+                if bitmaps is None:
+                    bitmaps = cut_lineage(basket_bitmaps(arrays.where(F.size("items") > 2)))
+                orders = count_sets(bitmaps, candidates)
             else:
+                combos = _combinations(arrays, size, previous)
+                if candidates is not None:
+                    combos = combos.join(candidates, cols, "left_semi")
                 # All combinations of a basket's items, of which pruning leaves fewer.
                 ways = reduce(mul, [(F.size("items") - j) / (j + 1) for j in range(size)])
                 orders = frequent_counts(combos, cols, arrays.agg(F.sum(ways)).first()[0] or 0, eps * n)
@@ -197,6 +201,22 @@ def frequent_itemsets(baskets: DataFrame, n_baskets: int, min_support: float,
                       F.col("orders").cast("bigint").alias("orders"), "support")
 
 
+def largest_sets(itemsets: DataFrame, min_size: int = 2) -> DataFrame:
+    """Frequent sets of at least ``min_size`` items that are no part of a larger one, with ``lift``.
+
+    ``lift`` is the set's support over the product of its items' supports. Every subset
+    of a frequent set is frequent, so it is enough to look one size up.
+    """
+    one_less = (itemsets.where(F.col("size") > min_size)
+                .select("items", F.explode("items").alias("_out"))
+                .select(F.array_remove("items", F.col("_out")).alias("items")).distinct())
+    single = itemsets.where("size = 1").select(F.col("items")[0].alias("_item"), F.col("support").alias("_single"))
+    kept = itemsets.where(F.col("size") >= min_size).join(one_less, "items", "left_anti")
+    chance = (kept.select("items", F.explode("items").alias("_item")).join(single, "_item")
+              .groupBy("items").agg(F.exp(F.sum(F.log("_single"))).alias("_chance")))
+    return kept.join(chance, "items").select("items", "size", "orders", "support", (F.col("support") / F.col("_chance")).alias("lift"))
+
+
 def _side(items: Column, mask: Column, in_mask: bool) -> Column:
     """Items whose position bit is set (or clear) in ``mask``."""
     def picked(x: Column, i: Column) -> Column:

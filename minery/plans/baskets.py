@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from minery.operators import baskets as bk
 from minery.operators.sampling import frequent_counts
-from minery.session import scratch_path
+from minery.session import cut_lineage, scratch_path
 from minery.sources.tables import read_table
 from minery.sources.writers import write_table
 
@@ -78,6 +78,17 @@ def frequent_product_itemsets(spark: SparkSession, data_dir: str, min_support: f
     return bk.frequent_itemsets(baskets, n, min_support, max_length=max_length)
 
 
+def product_bundles(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, max_length: int = 5) -> DataFrame:
+    """``items, names, size, orders, support, lift``: products often bought together, without the parts of larger groups."""
+    baskets, n = _baskets(spark, data_dir)
+    bundles = cut_lineage(bk.largest_sets(cut_lineage(bk.frequent_itemsets(baskets, n, min_support, max_length=max_length))))
+    names = read_table(spark, data_dir, "products").select(F.col("product_id").alias("item"), "product_name")
+    named = (bundles.select("items", F.posexplode("items").alias("_at", "item")).join(names, "item", "left")
+             .groupBy("items").agg(F.transform(F.array_sort(F.collect_list(F.struct("_at", "product_name"))),
+                                               lambda e: e["product_name"]).alias("names")))
+    return bundles.join(named, "items").select("items", "names", "size", "orders", "support", "lift")
+
+
 def association_rule_metrics(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT,
                              max_length: int = MAX_LENGTH) -> DataFrame:
     """Every split of every frequent 2..3-product set, with confidence and lift, unfiltered."""
