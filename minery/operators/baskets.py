@@ -12,10 +12,11 @@ Scale notes
   there are at most ``mean basket size / min_support`` frequent items, however
   many lines there are. That bound is what makes broadcasting the frequent-item
   table safe.
-* Pairs are enumerated inside each basket by chained ``posexplode`` (a streaming
-  generator feeding a partial aggregate). Larger sets are candidates whose subsets
-  are all frequent (Apriori), counted by intersecting bitmaps of baskets, so a huge
-  basket never spells out its combinations.
+* Pairs and triples are enumerated inside each basket by chained ``posexplode`` (a
+  streaming generator feeding a partial aggregate); triples only from frequent pairs.
+  Larger sets are candidates whose subsets are all frequent (Apriori), counted by
+  intersecting bitmaps of baskets: the combinations of four or more items in a huge
+  basket would be too many to spell out.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from minery.operators.bitmaps import basket_bitmaps, count_sets
 from minery.operators.sampling import frequent_counts
 from minery.session import cut_lineage
 
+ENUMERATED_SIZE = 3  # sets up to this size are counted by listing each basket's combinations
+
 
 def distinct_baskets(lines: DataFrame, basket_col: str = "order_id", item_col: str = "product_id",
                      basket: str = "basket", item: str = "item") -> DataFrame:
@@ -172,19 +175,20 @@ def frequent_itemsets(baskets: DataFrame, n_baskets: int, min_support: float,
         for size in range(2, max_length + 1):
             cols = [f"i{j}" for j in range(1, size + 1)]
             candidates = None if previous is None else _apriori_candidates(previous, size)
-            if eps is None and candidates is None:
-                orders = _combinations(arrays, size, None).groupBy(*cols).agg(F.count(F.lit(1)).alias("orders"))
-            elif eps is None:
+            if eps is None and size > ENUMERATED_SIZE:
                 if bitmaps is None:
-                    bitmaps = cut_lineage(basket_bitmaps(arrays.where(F.size("items") > 2)))
+                    bitmaps = cut_lineage(basket_bitmaps(arrays.where(F.size("items") > ENUMERATED_SIZE)))
                 orders = count_sets(bitmaps, candidates)
             else:
                 combos = _combinations(arrays, size, previous)
                 if candidates is not None:
                     combos = combos.join(candidates, cols, "left_semi")
-                # All combinations of a basket's items, of which pruning leaves fewer.
-                ways = reduce(mul, [(F.size("items") - j) / (j + 1) for j in range(size)])
-                orders = frequent_counts(combos, cols, arrays.agg(F.sum(ways)).first()[0] or 0, eps * n)
+                if eps is None:
+                    orders = combos.groupBy(*cols).agg(F.count(F.lit(1)).alias("orders"))
+                else:
+                    # All combinations of a basket's items, of which pruning leaves fewer.
+                    ways = reduce(mul, [(F.size("items") - j) / (j + 1) for j in range(size)])
+                    orders = frequent_counts(combos, cols, arrays.agg(F.sum(ways)).first()[0] or 0, eps * n)
             counted = cut_lineage(orders
                                   .withColumn("support", F.col("orders") / F.lit(n))
                                   .where(F.col("support") >= F.lit(min_support)))

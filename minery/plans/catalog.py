@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minery.functions.ordering import running_max_before, with_table_order
+from minery.operators import activity
 from minery.session import scratch_path
 from minery.sources.tables import read_table
 from minery.sources.writers import write_table
@@ -37,6 +38,18 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01
     return _counts(spark, data_dir, lambda c: F.approx_count_distinct(c, rsd))
 
 
+def rating_activity_by_period(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """``period, ratings, users, movies`` for every month, every year and ``all``; users and movies are estimates.
+
+    The monthly summaries are written to ``output``, by default a new folder beside the
+    checkpoints. ``operators.activity.merge_months`` adds the summary of later ratings.
+    """
+    path = output or scratch_path(spark, "rating-months")
+    write_table(activity.summarize_months(read_table(spark, data_dir, "movie_ratings"), "rated_at", ["user_id", "movie_id"]), path)
+    return activity.count_periods(spark.read.parquet(path)).withColumnsRenamed(
+        {"rows": "ratings", "user_id": "users", "movie_id": "movies"})
+
+
 def _valid_rating(col: F.Column) -> F.Column:
     return (col >= 0.5) & (col <= 5.0) & ((col * 2) == F.floor(col * 2))
 
