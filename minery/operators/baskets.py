@@ -32,6 +32,7 @@ from minery.operators.sampling import frequent_counts
 from minery.session import cut_lineage
 
 ENUMERATED_SIZE = 3  # sets up to this size are counted by listing each basket's combinations
+SENT_SETS = 2_000_000  # up to this many sets are sent to every task that filters combinations
 
 
 def distinct_baskets(lines: DataFrame, basket_col: str = "order_id", item_col: str = "product_id",
@@ -110,6 +111,16 @@ def prune_small_baskets(baskets: DataFrame, min_length: int, basket: str = "bask
     return baskets.join(big, basket, "left_semi")
 
 
+def _lookup(sets: DataFrame) -> DataFrame:
+    """``sets`` as the filter side of a semi-join.
+
+    Combinations far outnumber the sets that they are looked up in. Unless there are
+    too many sets, these go to the combinations, which then needn't be shuffled
+    before they are counted.
+    """
+    return F.broadcast(sets) if sets.limit(SENT_SETS + 1).count() <= SENT_SETS else sets
+
+
 def _combinations(arrays: DataFrame, size: int, prefix_filter: DataFrame | None,
                   items: str = "items") -> DataFrame:
     """All ``size``-subsets of each sorted ``items`` array as columns ``i1..i{size}``.
@@ -180,9 +191,9 @@ def frequent_itemsets(baskets: DataFrame, n_baskets: int, min_support: float,
                     bitmaps = cut_lineage(basket_bitmaps(arrays.where(F.size("items") > ENUMERATED_SIZE)))
                 orders = count_sets(bitmaps, candidates)
             else:
-                combos = _combinations(arrays, size, previous)
+                combos = _combinations(arrays, size, None if previous is None else _lookup(previous))
                 if candidates is not None:
-                    combos = combos.join(candidates, cols, "left_semi")
+                    combos = combos.join(_lookup(cut_lineage(candidates)), cols, "left_semi")
                 if eps is None:
                     orders = combos.groupBy(*cols).agg(F.count(F.lit(1)).alias("orders"))
                 else:

@@ -10,6 +10,7 @@ import pytest
 from minery.operators import baskets as bk
 from minery.operators import bitmaps
 from minery.plans import baskets
+from minery.session import cut_lineage
 
 
 def frequent_by_counting(orders: dict[int, set[int]], n: int, floor: float, max_length: int) -> dict:
@@ -46,6 +47,29 @@ def test_sets_of_up_to_five_items_match_counting(spark, monkeypatch, orders, lin
     assert {len(s) for s in expected} == {1, 2, 3, 4, 5}
 
 
+def test_sets_too_many_to_send_are_joined(spark, monkeypatch, orders, lines):
+    monkeypatch.setattr(bk, "SENT_SETS", 0)
+    found = bk.frequent_itemsets(lines, len(orders), 0.05).collect()
+    assert {tuple(r["items"]): r["orders"] for r in found} == frequent_by_counting(orders, len(orders), 0.05, 3)
+
+
+def test_combinations_are_counted_where_they_are_listed(spark, monkeypatch, orders, lines):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().toString())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(bk, "cut_lineage", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bk.frequent_itemsets(lines, len(orders), 0.05)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    triples = plans[-1]
+    assert "SortMergeJoin" not in triples and "BroadcastHashJoin" in triples
+
+
 def test_largest_sets_hold_no_other(spark, orders, lines):
     sets = frequent_by_counting(orders, len(orders), 0.05, 5)
     expected = {s for s in sets if len(s) > 1 and not any(set(s) < set(other) for other in sets)}
