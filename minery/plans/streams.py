@@ -46,7 +46,7 @@ def product_support_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def basket_support_stream(spark: SparkSession, data_dir: str, output: str | None = None,
-                          checkpoint: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+                          checkpoint: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Product supports maintained from ``basket_lines`` read as a stream.
 
     ``output`` is the keyed upsert table and ``checkpoint`` the query's

@@ -63,3 +63,15 @@ def test_rating_stream_matches_batch_after_restart(spark, sf0001, tmp_path):
 @pytest.mark.parametrize("job", [streams.basket_support_stream, streams.rating_stream_matrix])
 def test_jobs_run_on_a_table_folder(spark, sf0001, job):
     assert job(spark, sf0001).count() > 0
+
+
+@pytest.mark.parametrize(("files_per_trigger", "batches"), [(None, 1), (2, 3)])
+def test_small_files_share_a_batch(spark, sf0001, tmp_path, files_per_trigger, batches):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    os.makedirs(src)
+    _chunked_copy(spark, sf0001, "basket_lines", src, 6)
+    lines = streams.read_stream(spark, src, "basket_lines-*.parquet", files_per_trigger)
+    streams.run_upsert(streams.support_counts_stream(lines), out, str(tmp_path / "ckpt"), ["item"])
+    assert len(os.listdir(os.path.join(out, "_epoch=0"))) == batches
+    got = streams.product_support_from_counts(streams.read_upserts(spark, out, ["item"]))
+    assert rows_of(got) == rows_of(baskets.product_support(spark, sf0001))
