@@ -75,3 +75,11 @@ def test_small_files_share_a_batch(spark, sf0001, tmp_path, files_per_trigger, b
     assert len(os.listdir(os.path.join(out, "_epoch=0"))) == batches
     got = streams.product_support_from_counts(streams.read_upserts(spark, out, ["item"]))
     assert rows_of(got) == rows_of(baskets.product_support(spark, sf0001))
+
+
+def test_rating_job_reads_small_files_together(spark, sf0001, tmp_path):
+    table, out = str(tmp_path / "movie_ratings.parquet"), str(tmp_path / "out")
+    read_table(spark, sf0001, "movie_ratings").repartition(5).write.parquet(table)
+    assert rows_of(streams.rating_stream_matrix(spark, str(tmp_path), out).drop("last_rated_at")) == rows_of(
+        movies.user_movie_rating_matrix(spark, sf0001))
+    assert len(os.listdir(os.path.join(out, "_epoch=0"))) == 1
