@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from minery.operators import cluster as km
+from minery.operators.vectors import block_neighbors
 from minery.plans import images as im
 from minery.sources.images import check_images, l2_normalize, rescale, split_images
 from tests.oracle import assert_same
@@ -158,6 +159,20 @@ def test_neighbors_match_brute_force(spark, sf001, job, metric):
     assert got == want
 
 
+@pytest.mark.parametrize("metric", ["correlation"])
+@pytest.mark.parametrize("block_rows", [40, 10_000])
+def test_neighbors_of_byte_vectors_with_copies_and_constants(spark, metric, block_rows):
+    """Made-up images, among them many copies of one and several of a single grey."""
+    x = np.random.default_rng(5).integers(0, 256, (300, 20)).astype(np.uint8)
+    x[50:80], x[100:110] = x[3], np.arange(10)[:, None]
+    ids = np.arange(300) * 7 % 300
+    points = spark.createDataFrame([(int(i), bytearray(v.tobytes())) for i, v in zip(ids, x)], "id bigint, vec binary")
+    got: dict[int, list] = {}
+    for r in block_neighbors(points, "id", "vec", 5, metric, block_rows).orderBy("id", "rank").collect():
+        got.setdefault(r["id"], []).append(r["neighbor_id"])
+    assert got == _brute_neighbors(ids, x / 255.0, 5, metric)
+
+
 def test_approximate_neighbors_recall(spark, sf001):
     ids, x = _valid(sf001)
     want = _brute_neighbors(ids, x, 5, "euclidean")
