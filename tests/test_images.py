@@ -159,7 +159,7 @@ def test_neighbors_match_brute_force(spark, sf001, job, metric):
     assert got == want
 
 
-@pytest.mark.parametrize("metric", ["correlation"])
+@pytest.mark.parametrize("metric", ["correlation", "euclidean"])
 @pytest.mark.parametrize("block_rows", [40, 10_000])
 def test_neighbors_of_byte_vectors_with_copies_and_constants(spark, metric, block_rows):
     """Made-up images, among them many copies of one and several of a single grey."""
