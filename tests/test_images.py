@@ -6,12 +6,13 @@ import os
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 
 from minery.operators import cluster as km
-from minery.operators.vectors import block_neighbors
+from minery.operators.vectors import block_neighbors, slices
 from minery.plans import images as im
-from minery.sources.images import check_images, l2_normalize, rescale, split_images
+from minery.sources.images import as_bytes, check_images, l2_normalize, rescale, split_images
 from tests.oracle import assert_same
 
 
@@ -216,3 +217,19 @@ def test_clusterings_by_metric(spark, sf001, tmp_path):
         if metric == "euclidean":
             apart = {c: ((x - m) ** 2).sum(axis=1) for c, m in means.items()}
             assert all(apart[c][i] <= min(d[i] for d in apart.values()) + 1e-9 for i, c in enumerate(lab.tolist()))
+
+
+def test_clusters_of_byte_vectors_equal_those_of_doubles(spark, sf001):
+    images = split_images(spark.read.parquet(os.path.join(sf001, "digit_images.parquet")))[0]
+    runs = []
+    for vectors in (rescale(images), as_bytes(images)):
+        start = km.lowest_id_centres(vectors, 4)[1]
+        runs.append(km.kmeans(vectors, {0: start}, max_rounds=3)[0]["centres"])
+        runs.append(km.kmeans_pp(vectors, 4, {0: 7})[0])
+    assert np.allclose(runs[0], runs[2], atol=1e-12) and runs[1] == runs[3]
+
+
+def test_batches_are_worked_on_in_small_pieces():
+    batches = [pd.DataFrame({"n": range(at, at + rows)}) for at, rows in ((0, 2500), (2500, 0), (2500, 7))]
+    pieces = list(slices(iter(batches), 1000))
+    assert max(map(len, pieces)) == 1000 and pd.concat(pieces)["n"].tolist() == list(range(2507))
