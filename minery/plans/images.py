@@ -108,7 +108,7 @@ def _fixed_start(vectors: DataFrame, k: int) -> np.ndarray:
 
 def image_cluster_assignment(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     """``image_id, cluster, corr``: best of the K lowest-id images as centres (0..K-1)."""
-    vectors = _vectors(spark, data_dir)
+    vectors = _byte_vectors(spark, data_dir)
     starts = _fixed_start(vectors, k)
     return km.labels(vectors, {0: starts}).select("image_id", "cluster", "corr")
 
