@@ -65,12 +65,12 @@ def _byte_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cached_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescaled valid vectors kept for the rounds of an iterative job.
+    """Valid images, a byte per pixel, kept for the rounds of an iterative job.
 
     A lost cached block is recomputed from the scan, so the cache needs no
     checkpoint: its lineage is one read, one filter and one projection.
     """
-    return _vectors(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return _byte_vectors(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def read_image_vectors(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
