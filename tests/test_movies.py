@@ -223,3 +223,29 @@ def test_cross_validation_matches_plain_arrays(spark, sf0001, content):
             errors[method, 4].append(np.sqrt((off ** 2).mean()))
     got = {(r["method"], r["k"]): r["mean_rmse"] for r in movies.recommender_cross_validation(spark, sf0001, (4,), 3).collect()}
     assert got == pytest.approx({k: np.mean(v) for k, v in errors.items()})
+
+
+@pytest.mark.parametrize("limits", [(10_000, 1 << 20), (40, 12)])
+def test_ratings_of_neighbours_are_summed_without_writing_each_of_them(spark, monkeypatch, limits):
+    # Made up: all 30 users are neighbours and rated most of 20 movies, so joined rows far outnumber both tables.
+    monkeypatch.setattr(rc, "ROWS_AT_ONCE", limits[0])
+    monkeypatch.setattr(rc, "CELLS_AT_ONCE", limits[1])
+    rating = {(u, m): float((u * m) % 6) for u in range(30) for m in range(20) if (u + m) % 4}
+    weight = {(u, v): ((u + v) % 7 - 2) / 8 for u in range(30) for v in range(30) if u != v}
+    matrix = spark.createDataFrame([(*pair, r) for pair, r in rating.items()], "user_id long, movie_id long, rating double")
+    near = spark.createDataFrame([(*pair, w) for pair, w in weight.items()], "user_id long, neighbor_id long, similarity double")
+    plan = rc.recommend(near, matrix, 3, 5)
+    found = {(r.user_id, r["rank"]): (r.movie_id, round(r.score, 6), r.raters) for r in plan.collect()}
+    want = {}
+    for u in range(30):
+        scored = []
+        for m in (m for m in range(20) if (u, m) not in rating):
+            raters = [v for v in range(30) if v != u and (v, m) in rating]
+            den = sum(weight[u, v] for v in raters)
+            if len(raters) >= 5 and round(den, 9):
+                score = min(max(sum(weight[u, v] * rating[v, m] for v in raters) / den, 0.0), 5.0)
+                scored.append((-round(score, 9), -len(raters), m))
+        want |= {(u, i + 1): (m, round(-s, 6), -n) for i, (s, n, m) in enumerate(sorted(scored)[:3])}
+    assert found == want
+    joins = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in joins and "CoGroup" in joins
