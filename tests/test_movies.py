@@ -249,3 +249,13 @@ def test_ratings_of_neighbours_are_summed_without_writing_each_of_them(spark, mo
     assert found == want
     joins = plan._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in joins and "CoGroup" in joins
+
+
+def test_predictions_do_not_write_a_row_for_each_rating_of_a_neighbour(spark):
+    matrix = spark.createDataFrame([(1, 7, 2.0), (2, 7, 4.0), (2, 8, 5.0)], "user_id long, movie_id long, rating double")
+    near = spark.createDataFrame([(3, 1, 0.5, 1), (3, 2, 0.5, 2)], "user_id long, neighbor_id long, similarity double, rank int")
+    requests = spark.createDataFrame([(1, 3, 7), (2, 3, 7), (3, 3, 8), (4, 3, 9), (5, 4, 7)], "request_id long, user_id long, movie_id long")
+    found = rc.predict(requests, near, matrix, "user_id", "neighbor_id", "user_id", 2)
+    assert {r.request_id: r.prediction for r in found.collect()} == {1: 3, 2: 3, 3: 5, 4: 3, 5: 3}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "CoGroup" in plan
