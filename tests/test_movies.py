@@ -155,6 +155,30 @@ def test_a_query_block_returns_k_rows_however_many_batches_it_reads(spark):
     assert [ids.tolist() for ids in best.ids] == [[expected[i, 1][0], expected[i, 2][0]] for i in range(3)]
 
 
+def test_neighbours_leave_their_task_ranked_and_labelled(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(i, i % 3, [0, 1, 2], [float(x) for x in rng.integers(0, 3, 3)]) for i in range(300)]
+    vectors = spark.createDataFrame(rows, "id long, label int, dims array<long>, vals array<double>")
+    monkeypatch.setattr(cosine, "BLOCK_ROWS", 4)  # enough blocks of queries for every core
+    found = cosine.top_cosine(vectors, 7, vectors, scaled=False, tag="label")
+    # Rows are sent to a task once, and the pairs found there not at all.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    got = {(r["id"], r["rank"]): (r["neighbor_id"], r["score"], r["label"]) for r in found.collect()}
+    dense = np.array([r[3] for r in rows])
+    scores = dense @ dense.T
+    assert got == {(i, r + 1): (j, scores[i, j], j % 3) for i in range(300)
+                   for r, j in enumerate(np.argsort(-scores[i], kind="stable")[:7].tolist())}
+
+
+def test_running_best_keeps_lower_ids_of_ties_in_any_order():
+    rng = np.random.default_rng(4)
+    scores, ids = rng.integers(0, 4, (5, 90)) / 3, rng.permutation(90)
+    best = cosine._BestSoFar(5, 8)
+    for at in range(0, 90, 6):
+        best.add(scores[:, at:at + 6] + 1e-13 * rng.random((5, 6)), ids[at:at + 6])
+    assert [found.tolist() for found in best.ids] == [ids[np.lexsort((ids, -row))[:8]].tolist() for row in scores]
+
+
 @pytest.fixture(scope="module")
 def content(spark, sf0001):
     """Ids of all movies with a profile and the cosine of their TF-IDF weights."""
